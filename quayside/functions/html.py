@@ -234,8 +234,9 @@ class PageTextRules:
     max_chars: int = 2000
 
 
-def strip_noise(root: Element, selectors) -> Element:
-    """Remove every element matching one of the selectors, with its subtree."""
+def strip_noise(root: Element, selectors) -> int:
+    """Remove every element matching one of the selectors, with its subtree;
+    returns how many subtrees were removed."""
     parsed = [Selector.parse(s) for s in selectors]
     stack = list(reversed(root.children))
     doomed = []
@@ -249,12 +250,14 @@ def strip_noise(root: Element, selectors) -> Element:
         stack.extend(reversed(node.children))
     for node in doomed:
         _detach(node)
-    return root
+    return len(doomed)
 
 
-def strip_phrase_parents(root: Element, phrases) -> Element:
+def strip_phrase_parents(root: Element, phrases) -> int:
     """Remove the direct parent of each text node (comments and script text
-    included) whose lowercase form contains one of the phrases."""
+    included) whose lowercase form contains one of the phrases; returns how
+    many elements were removed."""
+    removed = 0
     nodes = [n for n in iter_nodes(root) if isinstance(n, Text)]
     for node in nodes:
         parent = node.parent
@@ -262,11 +265,12 @@ def strip_phrase_parents(root: Element, phrases) -> Element:
             continue
         low = node.data.lower()
         if any(p in low for p in phrases):
+            removed += 1
             if parent is root:
                 root.children = []
             else:
                 _detach(parent)
-    return root
+    return removed
 
 
 def select_main(root: Element, main_classes):
@@ -301,6 +305,44 @@ def page_blocks(html: str | None, rules: PageTextRules = PageTextRules()):
     return text_blocks(main, rules.block_tags)
 
 
+def visible_chars(el) -> int:
+    """Number of visible text characters under ``el``."""
+    return sum(len(s) for s in visible_strings(el))
+
+
+def noise_stats(html: str, rules: PageTextRules = PageTextRules()):
+    """(removed subtrees, visible characters before, visible characters after)."""
+    root = parse_html(html)
+    before = visible_chars(root)
+    removed = strip_noise(root, rules.noise_selectors)
+    return removed, before, visible_chars(root)
+
+
+def cookie_stats(html: str, rules: PageTextRules = PageTextRules()):
+    """(elements removed for cookie phrases after noise removal, visible characters left)."""
+    root = parse_html(html)
+    strip_noise(root, rules.noise_selectors)
+    removed = strip_phrase_parents(root, rules.cookie_phrases)
+    return removed, visible_chars(root)
+
+
+def main_stats(html: str, rules: PageTextRules = PageTextRules()):
+    """(source, tag, classes, block count) of the main container after both removals.
+
+    source is 'main_class', 'body' or 'none'.
+    """
+    root = parse_html(html)
+    strip_noise(root, rules.noise_selectors)
+    strip_phrase_parents(root, rules.cookie_phrases)
+    main = select_main(root, rules.main_classes)
+    if main is None:
+        return "none", None, None, 0
+    source = "main_class" if set(rules.main_classes).intersection(main.classes()) else "body"
+    tags = set(rules.block_tags)
+    blocks = sum(1 for el in iter_elements(main) if el.tag in tags)
+    return source, main.tag, main.attrs.get("class"), blocks
+
+
 def summarize_blocks(blocks, rules: PageTextRules = PageTextRules()) -> str:
     """Filter, dedupe, join and cut blocks as the summary rule states."""
     if not blocks:

@@ -86,5 +86,5 @@ def parse_display_date(c: Column | str) -> Column:
     s = ustrip(c)
     return F.when(
         s.rlike(DISPLAY_DATE_SHAPE),
-        F.try_to_date(F.initcap(s), F.lit(DISPLAY_DATE_FORMAT)),
+        F.try_to_date(F.initcap(s), DISPLAY_DATE_FORMAT),
     )

@@ -83,24 +83,48 @@ class Taxonomy:
 # Scorers ---------------------------------------------------------------------
 
 
+def _member_of(words: Column):
+    return lambda t: F.array_contains(words, t)
+
+
 class KeywordScorer:
     """Stand-in scorer: logit = ln(1 + number of tokens equal to one of the
     label's keywords). Tokens are lowercase runs of two or more letters,
-    digits or underscores; every occurrence counts."""
+    digits or underscores; every occurrence counts.
+
+    Scorers work in two projections: ``prepare`` turns the text into the
+    scorer's input (here the token array, computed once per row) and
+    ``logits`` maps that input to ``array<double>`` in ``label_idx`` order.
+    """
 
     def __init__(self, taxonomy: Taxonomy):
         self.taxonomy = taxonomy
 
-    def hits(self, text: Column) -> Column:
-        toks = tokens(text)
+    def prepare(self, text: Column) -> Column:
+        return tokens(text)
+
+    def hits(self, toks: Column) -> Column:
         per_label = []
         for kws in self.taxonomy.keywords:
             kw_arr = F.array(*[F.lit(k.lower()) for k in kws]) if kws else F.array().cast("array<string>")
-            per_label.append(F.size(F.filter(toks, lambda t, kw_arr=kw_arr: F.array_contains(kw_arr, t))))
+            per_label.append(F.size(F.filter(toks, _member_of(kw_arr))))
         return F.array(*per_label)
 
-    def logits(self, text: Column) -> Column:
-        return F.transform(self.hits(text), lambda h: F.log1p(h.cast("double")))
+    def logits(self, toks: Column) -> Column:
+        return F.transform(self.hits(toks), lambda h: F.log1p(h.cast("double")))
+
+
+def with_logits(df: DataFrame, text: Column, scorer, out: str = "_logits") -> DataFrame:
+    """Adds the scorer's logits for ``text`` (null text gives null logits).
+
+    The scorer input is staged in its own column first so that Catalyst
+    keeps it as one computed value instead of inlining it per label.
+    """
+    return (
+        df.withColumn("_scorer_in", scorer.prepare(text))
+        .withColumn(out, scorer.logits(F.col("_scorer_in")))
+        .drop("_scorer_in")
+    )
 
 
 # Decision steps ----------------------------------------------------------------
@@ -171,6 +195,15 @@ def is_gated(text: Column, th: Thresholds = DEFAULT_THRESHOLDS) -> Column:
 PREDICTION_FIELDS = ("label", "score", "margin", "final_label", "review_flag")
 
 
+def with_decision(df: DataFrame, logits_col: str, taxonomy: Taxonomy) -> DataFrame:
+    """Adds ``_scores`` (softmax of the logits) and ``_top`` (best label,
+    score, margin) as separate projections, each array computed once."""
+    return (
+        df.withColumn("_scores", softmax(F.col(logits_col)))
+        .withColumn("_top", top_two(F.col("_scores"), taxonomy))
+    )
+
+
 def classify(df: DataFrame, text_col: str, taxonomy: Taxonomy, scorer=None,
              th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Append ``label, score, margin, final_label, review_flag`` to every row.
@@ -183,17 +216,18 @@ def classify(df: DataFrame, text_col: str, taxonomy: Taxonomy, scorer=None,
     scorer = scorer or KeywordScorer(taxonomy)
     text = F.col(text_col)
     gated = is_gated(text, th)
-    scored_text = F.when(~gated, text)
-    top = "_top"
-    out = df.withColumn(top, top_two(softmax(scorer.logits(scored_text)), taxonomy))
-    label, score, margin = F.col(f"{top}.label"), F.col(f"{top}.score"), F.col(f"{top}.margin")
-    return out.select(
-        *[c for c in df.columns],
-        F.when(gated, F.lit(UNCLASSIFIED)).otherwise(label).alias("label"),
-        F.when(gated, F.lit(0.0)).otherwise(score).cast(T.FloatType()).alias("score"),
-        F.when(gated, F.lit(0.0)).otherwise(margin).cast(T.FloatType()).alias("margin"),
-        F.when(gated, F.lit(UNCLASSIFIED)).otherwise(accepted_label(label, score, margin, th)).alias("final_label"),
-        F.when(gated, F.lit(FLAG_EMPTY)).otherwise(review_flag(score, margin, th)).alias("review_flag"),
+    staged = df.withColumn("_gated", gated)
+    staged = with_logits(staged, F.when(~F.col("_gated"), text), scorer)
+    staged = with_decision(staged, "_logits", taxonomy)
+    label, score, margin = F.col("_top.label"), F.col("_top.score"), F.col("_top.margin")
+    g = F.col("_gated")
+    return staged.select(
+        *[F.col(c) for c in df.columns],
+        F.when(g, F.lit(UNCLASSIFIED)).otherwise(label).alias("label"),
+        F.when(g, F.lit(0.0)).otherwise(score).cast(T.FloatType()).alias("score"),
+        F.when(g, F.lit(0.0)).otherwise(margin).cast(T.FloatType()).alias("margin"),
+        F.when(g, F.lit(UNCLASSIFIED)).otherwise(accepted_label(label, score, margin, th)).alias("final_label"),
+        F.when(g, F.lit(FLAG_EMPTY)).otherwise(review_flag(score, margin, th)).alias("review_flag"),
     )
 
 
@@ -240,43 +274,41 @@ def label_hypotheses(docs: DataFrame, id_col: str, text_col: str, taxonomy: Taxo
     )
 
 
+def _explode_per_label(df: DataFrame, id_col: str, taxonomy: Taxonomy, **arrays) -> DataFrame:
+    zipped = F.arrays_zip(taxonomy.idx_column().alias("label_idx"),
+                          *[F.col(c).alias(name) for name, c in arrays.items()])
+    return df.select(F.col(id_col), F.explode(zipped).alias("z")).select(
+        id_col, F.col("z.label_idx").alias("label_idx"), *[F.col(f"z.{name}").alias(name) for name in arrays])
+
+
 def label_logits(docs: DataFrame, id_col: str, text_col: str, taxonomy: Taxonomy,
                  th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """``id, label_idx, hits, logit`` for every ungated document and label (keyword scorer)."""
     scorer = KeywordScorer(taxonomy)
-    text = F.col(text_col)
-    hits = scorer.hits(text)
-    return (
-        docs.where(~is_gated(text, th))
-        .select(F.col(id_col), F.arrays_zip(taxonomy.idx_column().alias("label_idx"),
-                                            hits.alias("hits")).alias("z"))
-        .select(id_col, F.explode("z").alias("z"))
-        .select(id_col, F.col("z.label_idx").alias("label_idx"), F.col("z.hits").cast("int").alias("hits"),
-                F.log1p(F.col("z.hits").cast("double")).alias("logit"))
+    staged = (
+        docs.where(~is_gated(F.col(text_col), th))
+        .withColumn("_tokens", scorer.prepare(F.col(text_col)))
+        .withColumn("_hits", scorer.hits(F.col("_tokens")))
     )
+    return _explode_per_label(staged, id_col, taxonomy, hits="_hits").select(
+        id_col, "label_idx", F.col("hits").cast("int").alias("hits"),
+        F.log1p(F.col("hits").cast("double")).alias("logit"))
 
 
 def label_scores(docs: DataFrame, id_col: str, text_col: str, taxonomy: Taxonomy,
                  scorer=None, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """``id, label_idx, score``: the softmax of the logits per document."""
     scorer = scorer or KeywordScorer(taxonomy)
-    text = F.col(text_col)
-    scores = softmax(scorer.logits(text))
-    return (
-        docs.where(~is_gated(text, th))
-        .select(F.col(id_col), F.arrays_zip(taxonomy.idx_column().alias("label_idx"),
-                                            scores.alias("score")).alias("z"))
-        .select(id_col, F.explode("z").alias("z"))
-        .select(id_col, F.col("z.label_idx").alias("label_idx"), F.col("z.score").alias("score"))
-    )
+    staged = with_logits(docs.where(~is_gated(F.col(text_col), th)), F.col(text_col), scorer)
+    staged = staged.withColumn("_scores", softmax(F.col("_logits")))
+    return _explode_per_label(staged, id_col, taxonomy, score="_scores")
 
 
 def top_labels(docs: DataFrame, id_col: str, text_col: str, taxonomy: Taxonomy,
                scorer=None, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """``id, label, score, margin`` (doubles) of every ungated document."""
     scorer = scorer or KeywordScorer(taxonomy)
-    text = F.col(text_col)
-    top = top_two(softmax(scorer.logits(text)), taxonomy)
-    return docs.where(~is_gated(text, th)).select(
-        F.col(id_col), top["label"].alias("label"), top["score"].alias("score"),
-        top["margin"].alias("margin"))
+    staged = with_logits(docs.where(~is_gated(F.col(text_col), th)), F.col(text_col), scorer)
+    staged = with_decision(staged, "_logits", taxonomy)
+    return staged.select(F.col(id_col), F.col("_top.label").alias("label"),
+                         F.col("_top.score").alias("score"), F.col("_top.margin").alias("margin"))

@@ -171,3 +171,55 @@ def resolve_links(df: DataFrame, href_col: str = "href", out_col: str = "url",
     distinct = df.select(href_col).distinct()
     resolved = distinct.withColumn(out_col, _resolve_udf(base)(F.col(href_col)))
     return df.join(resolved, df[href_col].eqNullSafe(resolved[href_col]), "left").drop(resolved[href_col])
+
+
+# Per-page reports of the individual cleaning steps --------------------------
+
+NOISE_REPORT_TYPE = T.StructType([
+    T.StructField("removed_elements", T.IntegerType()),
+    T.StructField("text_chars_before", T.IntegerType()),
+    T.StructField("text_chars_after", T.IntegerType()),
+])
+
+COOKIE_REPORT_TYPE = T.StructType([
+    T.StructField("removed_elements", T.IntegerType()),
+    T.StructField("text_chars_after", T.IntegerType()),
+])
+
+MAIN_REPORT_TYPE = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("classes", T.StringType()),
+    T.StructField("blocks", T.IntegerType()),
+])
+
+
+def _stats_udf(fn, schema: T.StructType, rules: PageTextRules):
+    names = schema.fieldNames()
+
+    @F.pandas_udf(schema)
+    def stats(html: pd.Series) -> pd.DataFrame:
+        rows = [fn(h, rules) if isinstance(h, str) else (None,) * len(names) for h in html]
+        return pd.DataFrame(rows, columns=names)
+
+    return stats
+
+
+def _report(pages: DataFrame, fn, schema, rules, html_col: str) -> DataFrame:
+    udf = _stats_udf(fn, schema, rules)
+    return pages.select("url", udf(F.col(html_col)).alias("_s")).select("url", "_s.*")
+
+
+def noise_report(pages: DataFrame, html_col: str = "html", rules: PageTextRules = DEFAULT_PAGE_RULES) -> DataFrame:
+    """``url, removed_elements, text_chars_before, text_chars_after`` of the noise-selector step."""
+    return _report(pages, H.noise_stats, NOISE_REPORT_TYPE, rules, html_col)
+
+
+def cookie_report(pages: DataFrame, html_col: str = "html", rules: PageTextRules = DEFAULT_PAGE_RULES) -> DataFrame:
+    """``url, removed_elements, text_chars_after`` of the cookie-phrase step."""
+    return _report(pages, H.cookie_stats, COOKIE_REPORT_TYPE, rules, html_col)
+
+
+def main_report(pages: DataFrame, html_col: str = "html", rules: PageTextRules = DEFAULT_PAGE_RULES) -> DataFrame:
+    """``url, source, tag, classes, blocks`` of the main-container choice."""
+    return _report(pages, H.main_stats, MAIN_REPORT_TYPE, rules, html_col)

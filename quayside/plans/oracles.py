@@ -1,0 +1,3 @@
+"""SQL statements that restate some job results for DuckDB, as independent checks."""
+
+ORACLE_SQL: dict = {}

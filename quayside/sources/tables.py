@@ -85,6 +85,7 @@ TABLE_SCHEMAS = {
     "taxonomy": TAXONOMY_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
     "pages": RAW_PAGES_SCHEMA,
+    "classified": CLASSIFIED_SCHEMA,
 }
 
 
