@@ -88,3 +88,30 @@ def parse_display_date(c: Column | str) -> Column:
         s.rlike(DISPLAY_DATE_SHAPE),
         F.try_to_date(F.initcap(s), DISPLAY_DATE_FORMAT),
     )
+
+
+# SQL fragments that restate the rules above for engines with RE2 regular
+# expressions (used by the DuckDB statements that check the jobs).
+RE2_WHITESPACE_CLASS = (
+    r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+    r"\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def sql_strip(expr: str) -> str:
+    """SQL expression: ``expr`` without Unicode white space at both ends."""
+    ws = RE2_WHITESPACE_CLASS
+    return f"regexp_replace(regexp_replace({expr}, '^{ws}+', ''), '{ws}+$', '')"
+
+
+def sql_rstrip(expr: str) -> str:
+    """SQL expression: ``expr`` without trailing Unicode white space."""
+    return f"regexp_replace({expr}, '{RE2_WHITESPACE_CLASS}+$', '')"
+
+
+def sql_is_blank(expr: str) -> str:
+    """SQL predicate: ``expr`` is null, empty or only Unicode white space."""
+    return f"({expr} IS NULL OR regexp_full_match({expr}, '{RE2_WHITESPACE_CLASS}*'))"
+
+
+SQL_HOST = "lower(regexp_extract(url, '^[^:/?#]*://([^/?#]*)', 1))"

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import is_blank, ustrip
+from quayside.functions.text import is_blank, sql_is_blank, ustrip
 from quayside.operators import cache as C
 from quayside.plans.common import RUN_TS, load, reread, working_copy
 from quayside.sources.snapshots import fetch_requested
@@ -107,3 +107,51 @@ def stale_cached_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
 def cache_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each catalogue row would be served next run: blank URL, hit, empty hit or miss."""
     return C.cache_coverage(load(spark, base_dir, "catalogue"), load(spark, base_dir, "summary_cache"))
+
+
+# DuckDB statements of the same results, over the tables as views ------------
+
+LATEST_CACHE_ENTRIES_SQL = """
+SELECT url, arg_max(summary, last_scraped) AS summary, max(last_scraped) AS last_scraped
+FROM summary_cache GROUP BY url
+"""
+
+CACHE_MISSES_SQL = f"""
+SELECT DISTINCT c.url FROM catalogue c
+WHERE NOT {sql_is_blank('c.url')}
+  AND NOT EXISTS (SELECT 1 FROM summary_cache s WHERE s.url = c.url)
+"""
+
+CACHE_COVERAGE_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL}),
+j AS (
+  SELECT c.url,
+         CASE WHEN {sql_is_blank('c.url')} THEN 'blank_url'
+              WHEN e.summary = '' THEN 'hit_empty'
+              WHEN e.summary IS NOT NULL THEN 'hit'
+              ELSE 'miss' END AS class
+  FROM catalogue c LEFT JOIN e ON c.url = e.url),
+k AS (SELECT * FROM (VALUES ('blank_url'), ('hit'), ('hit_empty'), ('miss')) t(class))
+SELECT k.class, count(j.class) AS rows, count(DISTINCT j.url) AS distinct_urls
+FROM k LEFT JOIN j ON k.class = j.class GROUP BY k.class
+"""
+
+ORPHAN_CACHE_ENTRIES_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL})
+SELECT e.url, CAST(length(e.summary) AS INTEGER) AS summary_chars, e.last_scraped FROM e
+WHERE NOT EXISTS (SELECT 1 FROM catalogue c WHERE c.url = e.url)
+"""
+
+LATEST_PAGE_FETCHES_SQL = f"""
+WITH r AS (SELECT DISTINCT url FROM catalogue WHERE NOT {sql_is_blank('url')}),
+l AS (SELECT DISTINCT ON (url) * FROM publication_pages ORDER BY url, fetched_at DESC, snap_id DESC),
+j AS (SELECT r.url, l.url IS NOT NULL AS present,
+             coalesce(l.status = 200 AND l.html IS NOT NULL, false) AS ok,
+             l.html, l.status, l.error, l.fetched_at
+      FROM r LEFT JOIN l ON r.url = l.url)
+SELECT url, ok, CASE WHEN ok THEN html END AS html, status,
+       CASE WHEN ok THEN NULL WHEN NOT present THEN 'not fetched'
+            WHEN error IS NOT NULL THEN error ELSE 'HTTP ' || CAST(status AS VARCHAR) END AS error,
+       fetched_at
+FROM j
+"""

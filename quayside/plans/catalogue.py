@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.text import parse_display_date, url_host, urstrip, ustrip
+from quayside.functions.text import (SQL_HOST, parse_display_date, sql_rstrip, sql_strip, url_host,
+                                     urstrip)
 from quayside.operators import catalogue as cat
 from quayside.plans.common import load, reread, working_copy
 from quayside.session import workspace
@@ -168,3 +169,61 @@ def approx_page_length_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v").alias("chars"))
     return picked.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.chars").cast("bigint").alias("chars"))
+
+
+# DuckDB statements of the same results, over the tables as views ------------
+
+READ_CATALOGUE_SQL = "SELECT url, title, last_updated FROM catalogue"
+
+PARSED_DISPLAY_DATES_SQL = f"""
+SELECT url, last_updated,
+       CASE WHEN regexp_full_match({sql_strip('last_updated')}, '[0-9]{{1,2}} [A-Za-z]+ [0-9]{{4}}')
+            THEN CAST(try_strptime({sql_strip('last_updated')}, '%d %B %Y') AS DATE) END AS updated_date
+FROM catalogue
+"""
+
+WEEKDAY_SHARE_SQL = f"""
+WITH d AS ({PARSED_DISPLAY_DATES_SQL}),
+c AS (SELECT dayname(updated_date) AS weekday, count(*) AS n FROM d
+      WHERE updated_date IS NOT NULL GROUP BY 1)
+SELECT weekday, n / sum(n) OVER () AS proportion FROM c ORDER BY proportion DESC, weekday
+"""
+
+PUBLICATIONS_PER_MONTH_SQL = f"""
+WITH d AS ({PARSED_DISPLAY_DATES_SQL})
+SELECT CAST(date_trunc('month', updated_date) AS DATE) AS month, count(*) AS publications
+FROM d GROUP BY 1
+"""
+
+SHARED_TITLES_SQL = f"""
+WITH t AS (SELECT {sql_strip('title')} AS title, url FROM catalogue)
+SELECT title, count(DISTINCT url) AS urls, min(url) AS first_url FROM t
+WHERE title <> '' GROUP BY title HAVING count(DISTINCT url) >= 2
+"""
+
+PREVIEW_ROWS_SQL = "SELECT url, title, last_updated FROM catalogue ORDER BY url LIMIT 5"
+
+CLEAN_CATALOGUE_SQL = f"""
+SELECT {sql_rstrip('url')} AS url, {sql_rstrip('title')} AS title,
+       {sql_rstrip('last_updated')} AS last_updated
+FROM catalogue
+"""
+
+RSTRIP_CACHE_STRINGS_SQL = f"""
+SELECT {sql_rstrip('url')} AS url, {sql_rstrip('summary')} AS summary, last_scraped FROM summary_cache
+"""
+
+FETCH_OUTCOMES_BY_HOST_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (snap_id) * FROM publication_pages)
+SELECT {SQL_HOST} AS host, status, count(*) AS fetches, count(DISTINCT url) AS urls,
+       sum(CASE WHEN status <> 200 OR html IS NULL THEN 1 ELSE 0 END) AS failed
+FROM d GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (snap_id) snap_id, fetched_at, received_at FROM publication_pages),
+l AS (SELECT CAST(received_at AS DATE) AS day, epoch_us(received_at) - epoch_us(fetched_at) AS lag_us FROM d)
+SELECT day, count(*) AS rows, sum(CASE WHEN lag_us > 3600000000 THEN 1 ELSE 0 END) AS late,
+       CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY day
+"""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quayside.operators import cache as C
 from quayside.operators import classify as K
 from quayside.operators.sentences import reduce_text
-from quayside.plans.cache import fill_summary_cache_at, model_text
+from quayside.functions.text import sql_strip
+from quayside.plans.cache import LATEST_CACHE_ENTRIES_SQL, fill_summary_cache_at, model_text
 from quayside.plans.catalogue import clean_and_export_at
 from quayside.plans.common import RUN_TS, load, reread, stop_words, taxonomy, working_copy
 from quayside.session import workspace
@@ -181,3 +182,84 @@ def clean_and_export_classified(spark: SparkSession, base_dir: str) -> DataFrame
     folder = workspace(spark, "export-classified")
     return clean_and_export_at(spark, classified_path, CLASSIFIED_SCHEMA,
                                f"{folder}/classified_clean.parquet", f"{folder}/classified_clean.csv")
+
+
+# DuckDB statements of the same results, over the tables as views ------------
+
+GATED_DOCUMENTS_SQL = f"""
+SELECT url, summary, (summary IS NULL OR length({sql_strip('summary')}) < 5) AS gated
+FROM ({LATEST_CACHE_ENTRIES_SQL})
+"""
+
+GATE_SHORT_TEXT_SQL = f"""
+SELECT url, gated,
+       CASE WHEN gated THEN 'Unclassified' END AS label,
+       CASE WHEN gated THEN CAST(0 AS FLOAT) END AS score,
+       CASE WHEN gated THEN CAST(0 AS FLOAT) END AS margin,
+       CASE WHEN gated THEN 'Unclassified' END AS final_label,
+       CASE WHEN gated THEN 'REVIEW_EMPTY' END AS review_flag
+FROM ({GATED_DOCUMENTS_SQL})
+"""
+
+LABEL_HYPOTHESES_SQL = f"""
+SELECT d.url, t.label_idx, t.label, d.summary AS premise,
+       replace('{K.HYPOTHESIS_TEMPLATE}', '{{}}', t.label) AS hypothesis
+FROM ({GATED_DOCUMENTS_SQL}) d CROSS JOIN taxonomy t WHERE NOT d.gated
+"""
+
+KEYWORD_LABEL_LOGITS_SQL = f"""
+WITH d AS (SELECT url, summary FROM ({GATED_DOCUMENTS_SQL}) WHERE NOT gated),
+tok AS (SELECT url, unnest(regexp_extract_all(lower(summary), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS t FROM d),
+kw AS (SELECT DISTINCT label_idx, lower(k) AS k FROM (SELECT label_idx, unnest(keywords) AS k FROM taxonomy)),
+h AS (SELECT tok.url, kw.label_idx, count(*) AS hits FROM tok JOIN kw ON tok.t = kw.k GROUP BY 1, 2)
+SELECT d.url, t.label_idx, CAST(coalesce(h.hits, 0) AS INTEGER) AS hits, ln(1 + coalesce(h.hits, 0)) AS logit
+FROM d CROSS JOIN taxonomy t LEFT JOIN h ON h.url = d.url AND h.label_idx = t.label_idx
+"""
+
+NORMALIZE_SCORES_SQL = f"""
+WITH l AS ({KEYWORD_LABEL_LOGITS_SQL}),
+e AS (SELECT url, label_idx, exp(logit - max(logit) OVER (PARTITION BY url)) AS e FROM l)
+SELECT url, label_idx, e / sum(e) OVER (PARTITION BY url) AS score FROM e
+"""
+
+TOP_LABEL_SQL = f"""
+WITH s AS ({NORMALIZE_SCORES_SQL}),
+r AS (SELECT s.url, t.label, s.score,
+             row_number() OVER (PARTITION BY s.url ORDER BY round(s.score, 9) DESC, s.label_idx) AS rk
+      FROM s JOIN taxonomy t ON s.label_idx = t.label_idx)
+SELECT a.url, a.label, a.score, CASE WHEN b.score IS NULL THEN a.score ELSE a.score - b.score END AS margin
+FROM r a LEFT JOIN r b ON a.url = b.url AND b.rk = 2 WHERE a.rk = 1
+"""
+
+ACCEPT_LABEL_SQL = f"""
+SELECT url, label,
+       CASE WHEN round(score, 9) >= 0.30 AND round(margin, 9) >= 0.05 THEN label ELSE 'Unclassified' END
+         AS final_label
+FROM ({TOP_LABEL_SQL})
+"""
+
+REVIEW_FLAGS_SQL = f"""
+SELECT url,
+       CASE WHEN round(score, 9) < 0.20 THEN 'REVIEW_LOW_SCORE'
+            WHEN round(score, 9) < 0.30 THEN 'REVIEW_SCORE_BELOW_THRESHOLD'
+            WHEN round(margin, 9) < 0.02 THEN 'REVIEW_LOW_MARGIN'
+            ELSE 'OK' END AS review_flag
+FROM ({TOP_LABEL_SQL})
+"""
+
+CLASSIFY_TEXTS_SQL = f"""
+WITH g AS ({GATED_DOCUMENTS_SQL}), t AS ({TOP_LABEL_SQL})
+SELECT g.url,
+       CASE WHEN g.gated THEN 'Unclassified' ELSE t.label END AS label,
+       CAST(CASE WHEN g.gated THEN 0 ELSE t.score END AS FLOAT) AS score,
+       CAST(CASE WHEN g.gated THEN 0 ELSE t.margin END AS FLOAT) AS margin,
+       CASE WHEN g.gated THEN 'Unclassified'
+            WHEN round(t.score, 9) >= 0.30 AND round(t.margin, 9) >= 0.05 THEN t.label
+            ELSE 'Unclassified' END AS final_label,
+       CASE WHEN g.gated THEN 'REVIEW_EMPTY'
+            WHEN round(t.score, 9) < 0.20 THEN 'REVIEW_LOW_SCORE'
+            WHEN round(t.score, 9) < 0.30 THEN 'REVIEW_SCORE_BELOW_THRESHOLD'
+            WHEN round(t.margin, 9) < 0.02 THEN 'REVIEW_LOW_MARGIN'
+            ELSE 'OK' END AS review_flag
+FROM g LEFT JOIN t ON g.url = t.url
+"""

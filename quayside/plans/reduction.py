@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.text import RE2_WHITESPACE_CLASS, sql_strip
 from quayside.functions.text import clip_text as clip
 from quayside.operators import cache as C
 from quayside.operators import sentences as S
+from quayside.plans.cache import LATEST_CACHE_ENTRIES_SQL
 from quayside.plans.common import load, stop_words
 
 
@@ -72,3 +74,77 @@ def reduce_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def clip_text(spark: SparkSession, base_dir: str, max_chars: int = 1500) -> DataFrame:
     """``url, clipped``: each cached text cut to ``max_chars`` without a partial last word."""
     return _documents(spark, base_dir).select("url", clip("summary", max_chars).alias("clipped"))
+
+
+# DuckDB statements of the same results, over the tables as views ------------
+
+SPLIT_SENTENCES_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL}),
+c AS (SELECT url, {sql_strip(f"regexp_replace(summary, '{RE2_WHITESPACE_CLASS}+', ' ', 'g')")} AS t FROM e),
+m AS (SELECT url, string_split(regexp_replace(t, '[.!?] ([A-Z])', chr(31) || '\\1', 'g'), chr(31)) AS parts
+      FROM c),
+p AS (SELECT url, trim(unnest(parts)) AS piece, unnest(range(len(parts))) AS i FROM m),
+f AS (SELECT url, piece, min(i) AS i FROM p WHERE length(piece) >= 25 GROUP BY url, piece)
+SELECT url, CAST(row_number() OVER (PARTITION BY url ORDER BY i) - 1 AS INTEGER) AS pos, piece AS sentence
+FROM f
+"""
+
+SENTENCE_TERMS_SQL = f"""
+WITH s AS ({SPLIT_SENTENCES_SQL}),
+tk AS (SELECT url, pos, regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS toks FROM s),
+tok AS (SELECT url, pos, unnest(toks) AS t, unnest(range(len(toks))) AS k FROM tk),
+kept AS (SELECT url, pos, t, row_number() OVER (PARTITION BY url, pos ORDER BY k) AS r FROM tok
+         WHERE t NOT IN (SELECT lower(word) FROM stop_words)),
+terms AS (SELECT url, pos, t AS term FROM kept
+          UNION ALL
+          SELECT a.url, a.pos, a.t || ' ' || b.t FROM kept a
+          JOIN kept b ON a.url = b.url AND a.pos = b.pos AND b.r = a.r + 1)
+SELECT url, pos, term, CAST(count(*) AS INTEGER) AS tf FROM terms GROUP BY url, pos, term
+"""
+
+SENTENCE_TFIDF_SQL = f"""
+WITH s AS ({SPLIT_SENTENCES_SQL}), t AS ({SENTENCE_TERMS_SQL}),
+n AS (SELECT url, count(*) AS n FROM s GROUP BY url),
+df AS (SELECT url, term, count(*) AS df FROM t GROUP BY url, term),
+raw AS (SELECT t.url, t.pos, t.term, t.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS raw
+        FROM t JOIN n ON t.url = n.url JOIN df ON t.url = df.url AND t.term = df.term)
+SELECT url, pos, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY url, pos)) AS weight FROM raw
+"""
+
+CENTROID_RELEVANCE_SQL = f"""
+WITH s AS ({SPLIT_SENTENCES_SQL}), w AS ({SENTENCE_TFIDF_SQL}),
+n AS (SELECT url, count(*) AS n FROM s GROUP BY url),
+c AS (SELECT w.url, w.term, sum(w.weight) / any_value(n.n) AS c FROM w JOIN n ON w.url = n.url
+      GROUP BY w.url, w.term),
+cn AS (SELECT url, sqrt(sum(c * c)) AS cn FROM c GROUP BY url),
+d AS (SELECT w.url, w.pos, sum(w.weight * c.c) AS dot, sqrt(sum(w.weight * w.weight)) AS sn
+      FROM w JOIN c ON w.url = c.url AND w.term = c.term GROUP BY w.url, w.pos)
+SELECT s.url, s.pos,
+       coalesce(CASE WHEN cn.cn > 0 AND d.sn > 0 THEN d.dot / (cn.cn * d.sn) ELSE 0 END, 0.0) AS relevance
+FROM s LEFT JOIN d ON s.url = d.url AND s.pos = d.pos LEFT JOIN cn ON s.url = cn.url
+"""
+
+SENTENCE_SIMILARITY_SQL = f"""
+WITH w AS ({SENTENCE_TFIDF_SQL})
+SELECT a.url, a.pos AS pos_a, b.pos AS pos_b, sum(a.weight * b.weight) AS similarity
+FROM w a JOIN w b ON a.url = b.url AND a.term = b.term AND a.pos < b.pos
+GROUP BY a.url, a.pos, b.pos
+"""
+
+
+def _sql_clip(expr: str, max_chars: int) -> str:
+    return (f"CASE WHEN length({expr}) <= {max_chars} THEN {expr} "
+            f"ELSE regexp_replace(substr({expr}, 1, {max_chars}), ' [^ ]*$', '') END")
+
+
+CLIP_TEXT_SQL = f"""
+SELECT url, {_sql_clip('summary', 1500)} AS clipped FROM ({LATEST_CACHE_ENTRIES_SQL})
+"""
+
+LEAD_SUMMARY_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL}), s AS ({SPLIT_SENTENCES_SQL}),
+j AS (SELECT url, string_agg(sentence, ' ' ORDER BY pos) AS lead FROM s WHERE pos < 8 GROUP BY url),
+x AS (SELECT e.url, coalesce(j.lead, {sql_strip("coalesce(e.summary, '')")}) AS t
+      FROM e LEFT JOIN j ON e.url = j.url)
+SELECT url, {_sql_clip('t', 1500)} AS reduced FROM x
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CATALOGUE_SCHEMA = T.StructType([
@@ -203,6 +204,16 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back with a declared schema."""
+    """Read a CSV export back with a declared schema.
+
+    The export writes null and '' alike as an empty field, and the reader
+    returns null for an empty field; string columns therefore read back as
+    '' there. Other columns keep null.
+    """
     opts = {k: v for k, v in CSV_READ_OPTIONS.items() if v is not None}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return df.select(*[
+        F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ])
