@@ -71,31 +71,42 @@ def sentence_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         id_col, F.col("pos").cast("int").alias("pos"), "sentence", "n")
 
 
-def sentence_term_array(sentence: Column, stop_words: tuple) -> Column:
-    """Distinct terms of a sentence with counts: array of ``struct(term, tf)``.
+def _not_stop_word(stop_words: tuple):
+    if not stop_words:
+        return lambda t: F.lit(True)
+    # More than a handful of literals become a hash-set lookup (InSet).
+    return lambda t: ~t.isin(*stop_words)
 
-    Lowercase word tokens minus stop words, plus each pair of consecutive
+
+def with_sentence_terms(df: DataFrame, sentence_col: str, stop_words: tuple, out: str = "_terms") -> DataFrame:
+    """Adds the sentence's term list (with repeats) as ``out``.
+
+    Lowercase word tokens minus stop words, then each pair of consecutive
     remaining tokens joined by a space (a bigram can span a removed word).
+    The kept tokens are staged in their own column so they are computed
+    once per sentence.
     """
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    kept = F.filter(tokens(sentence), lambda t: ~F.array_contains(stop, t))
-    n = F.size(kept)
+    kept = df.withColumn("_kept", F.filter(tokens(F.col(sentence_col)), _not_stop_word(stop_words)))
+    k = F.col("_kept")
+    n = F.size(k)
     bigrams = F.when(
         n > 1,
-        F.zip_with(F.slice(kept, 1, n - 1), F.slice(kept, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b)),
+        F.zip_with(F.slice(k, 1, n - 1), F.slice(k, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b)),
     ).otherwise(F.array().cast("array<string>"))
-    terms = F.concat(kept, bigrams)
-    return F.transform(
-        F.array_distinct(terms),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(terms, lambda x: x == t)).alias("tf")),
-    )
+    return kept.withColumn(out, F.concat(k, bigrams)).drop("_kept")
 
 
 def sentence_terms(sentences: DataFrame, id_col: str, stop_words: tuple) -> DataFrame:
-    """``id, pos, term, tf`` (plus ``n``); sentences without terms give no row."""
-    return sentences.select(
-        id_col, "pos", "n", F.explode(sentence_term_array(F.col("sentence"), stop_words)).alias("t")
-    ).select(id_col, "pos", F.col("t.term").alias("term"), F.col("t.tf").cast("int").alias("tf"), "n")
+    """``id, pos, term, tf`` (plus ``n``); sentences without terms give no row.
+
+    The count groups by (id, pos, term); the rows are already hash-partitioned
+    by document id, which satisfies that grouping without another shuffle.
+    """
+    staged = with_sentence_terms(sentences, "sentence", stop_words)
+    exploded = staged.select(id_col, "pos", "n", F.explode("_terms").alias("term"))
+    return exploded.groupBy(id_col, "pos", "term").agg(
+        F.count(F.lit(1)).cast("int").alias("tf"), F.max("n").alias("n")
+    ).select(id_col, "pos", "term", "tf", "n")
 
 
 def sentence_tfidf(terms: DataFrame, id_col: str) -> DataFrame:
