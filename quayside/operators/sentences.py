@@ -261,29 +261,33 @@ def mmr_select(docs: DataFrame, id_col: str, text_col: str, stop_words: tuple,
         id_col, (F.col("pick") + 1).cast("int").alias("pick"), F.col("pos").cast("int").alias("pos"))
 
 
-def reduce_text(text: Column | str, stop_words: tuple, k: int = DEFAULT_K,
-                max_chars: int = DEFAULT_MAX_CHARS,
-                relevance_weight: float = DEFAULT_RELEVANCE_WEIGHT) -> Column:
-    """MMR-chosen sentences in original order, joined by a space and clipped.
-
-    With at most ``k`` sentences all are kept without running MMR. With no
-    sentences, the text stripped at both ends (inner white space kept) and
-    clipped; null gives ''.
+def with_reduced_text(df: DataFrame, text_col: str, out: str, stop_words: tuple, k: int = DEFAULT_K,
+                      max_chars: int = DEFAULT_MAX_CHARS,
+                      relevance_weight: float = DEFAULT_RELEVANCE_WEIGHT) -> DataFrame:
+    """Adds ``out``: the MMR-chosen sentences of ``text_col`` in original
+    order, joined by a space and clipped to ``max_chars``.
+
+    With at most ``k`` sentences all are kept and MMR does not run (its
+    Python stage sees null). With no sentences, the text stripped at both
+    ends (inner white space kept) and clipped; null gives ''. The sentence
+    array and the picks are staged as columns, so the split runs once.
     """
-    text = _col(text)
-    sents = split_sentences(text)
-    n = F.size(sents)
-    picks = mmr_udf(stop_words, k, relevance_weight)(F.when(n > k, sents))
-    chosen = F.when(n > k, F.transform(F.array_sort(picks), lambda i: F.get(sents, i))).otherwise(sents)
-    fallback = clip_text(ustrip(F.coalesce(text, F.lit(""))), max_chars)
-    return F.when(n == 0, fallback).otherwise(clip_text(F.array_join(chosen, " "), max_chars))
-
-
-def lead_summary(text: Column | str, k: int = DEFAULT_K, max_chars: int = DEFAULT_MAX_CHARS) -> Column:
-    """The first ``k`` sentences joined and clipped; the stripped, clipped text
-    when there are no sentences; '' for null."""
-    text = _col(text)
-    sents = split_sentences(text)
-    fallback = clip_text(ustrip(F.coalesce(text, F.lit(""))), max_chars)
-    return F.when(F.size(sents) == 0, fallback).otherwise(
-        clip_text(F.array_join(F.slice(sents, 1, k), " "), max_chars))
+    staged = df.withColumn("_sents", split_sentences(text_col))
+    n = F.size("_sents")
+    staged = staged.withColumn("_picks", mmr_udf(stop_words, k, relevance_weight)(F.when(n > k, F.col("_sents"))))
+    chosen = F.when(n > k, F.transform(F.array_sort("_picks"), lambda i: F.get(F.col("_sents"), i))).otherwise(
+        F.col("_sents"))
+    fallback = clip_text(ustrip(F.coalesce(F.col(text_col), F.lit(""))), max_chars)
+    reduced = F.when(n == 0, fallback).otherwise(clip_text(F.array_join(chosen, " "), max_chars))
+    return staged.withColumn(out, reduced).drop("_sents", "_picks")
+
+
+def with_lead_summary(df: DataFrame, text_col: str, out: str, k: int = DEFAULT_K,
+                      max_chars: int = DEFAULT_MAX_CHARS) -> DataFrame:
+    """Adds ``out``: the first ``k`` sentences joined and clipped; the
+    stripped, clipped text when there are no sentences; '' for null."""
+    staged = df.withColumn("_sents", split_sentences(text_col))
+    fallback = clip_text(ustrip(F.coalesce(F.col(text_col), F.lit(""))), max_chars)
+    lead = F.when(F.size("_sents") == 0, fallback).otherwise(
+        clip_text(F.array_join(F.slice("_sents", 1, k), " "), max_chars))
+    return staged.withColumn(out, lead).drop("_sents")

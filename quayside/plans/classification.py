@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import cache as C
 from quayside.operators import classify as K
-from quayside.operators.sentences import reduce_text
+from quayside.operators.sentences import with_reduced_text
 from quayside.functions.text import sql_strip
 from quayside.plans.cache import LATEST_CACHE_ENTRIES_SQL, fill_summary_cache_at, model_text
 from quayside.plans.catalogue import clean_and_export_at
@@ -91,7 +91,7 @@ def classify_catalogue_at(spark: SparkSession, catalogue_path: str, cache_path:
     docs = C.attach_summaries(catalogue, cache)
     text = model_text(F.col("title"), F.col("summary"))
     if stop is not None:
-        docs = docs.withColumn("_raw_text", text).withColumn("model_text", reduce_text("_raw_text", stop))
+        docs = with_reduced_text(docs.withColumn("_raw_text", text), "_raw_text", "model_text", stop)
         docs = docs.drop("_raw_text")
     else:
         docs = docs.withColumn("model_text", text)

@@ -62,13 +62,13 @@ def mmr_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lead_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """``url, reduced``: the first eight sentences, clipped to 1,500 characters."""
-    return _documents(spark, base_dir).select("url", S.lead_summary("summary").alias("reduced"))
+    return S.with_lead_summary(_documents(spark, base_dir), "summary", "reduced").select("url", "reduced")
 
 
 def reduce_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """``url, reduced``: the MMR-chosen sentences in order, clipped to 1,500 characters."""
     stop = stop_words(spark, base_dir)
-    return _documents(spark, base_dir).select("url", S.reduce_text("summary", stop).alias("reduced"))
+    return S.with_reduced_text(_documents(spark, base_dir), "summary", "reduced", stop).select("url", "reduced")
 
 
 def clip_text(spark: SparkSession, base_dir: str, max_chars: int = 1500) -> DataFrame:

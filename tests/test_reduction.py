@@ -88,9 +88,8 @@ def test_in_batch_mmr_matches_relational_form(spark, sf001):
 
 def test_reduced_text_properties(spark, sf001):
     cache = spark.read.parquet(f"{sf001}/summary_cache.parquet")
-    out = cache.select("summary", S.split_sentences("summary").alias("s"),
-                       S.reduce_text("summary", STOP).alias("r"),
-                       S.lead_summary("summary").alias("lead")).collect()
+    staged = S.with_reduced_text(cache.withColumn("s", S.split_sentences("summary")), "summary", "r", STOP)
+    out = S.with_lead_summary(staged, "summary", "lead").collect()
     for row in out:
         assert len(row["r"]) <= 1500 and len(row["lead"]) <= 1500
         if not row["s"]:
