@@ -109,6 +109,19 @@ def cache_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.cache_coverage(load(spark, base_dir, "catalogue"), load(spark, base_dir, "summary_cache"))
 
 
+def cache_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run that last wrote cache rows (``last_scraped``): distinct URLs,
+    empty summaries among them, and their average summary length.
+
+    Only the latest entry of each URL counts, so the report shows which run
+    currently serves each part of the cache."""
+    entries = C.latest_cache_entries(load(spark, base_dir, "summary_cache"))
+    return entries.groupBy("last_scraped").agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.sum((F.col("summary") == "").cast("long")).alias("empty"),
+        F.avg(F.length("summary")).alias("avg_chars"))
+
+
 # DuckDB statements of the same results, over the tables as views ------------
 
 LATEST_CACHE_ENTRIES_SQL = """
@@ -155,3 +168,10 @@ SELECT url, ok, CASE WHEN ok THEN html END AS html, status,
        fetched_at
 FROM j
 """
+
+CACHE_RUNS_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL})
+SELECT last_scraped, count(*) AS urls, sum(CASE WHEN summary = '' THEN 1 ELSE 0 END) AS empty,
+       avg(length(summary)) AS avg_chars
+FROM e GROUP BY last_scraped
+"""

@@ -171,6 +171,25 @@ def approx_page_length_quantiles(spark: SparkSession, base_dir: str) -> DataFram
         F.col("p.q").alias("q"), F.col("p.chars").cast("bigint").alias("chars"))
 
 
+def url_identity(url):
+    """A URL without its fragment, query string and trailing slashes, lowercased:
+    catalogue rows that share it are likely one publication."""
+    no_fragment = F.regexp_replace(url, r"#.*$", "")
+    no_query = F.regexp_replace(no_fragment, r"\?.*$", "")
+    return F.lower(F.regexp_replace(no_query, r"/+$", ""))
+
+
+def url_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue URLs that differ only by fragment, query string, trailing
+    slash or case: ``identity, variants, first_url, last_url`` per group of
+    two or more distinct URLs."""
+    c = load(spark, base_dir, "catalogue").select("url").where(F.col("url").isNotNull())
+    return (c.groupBy(url_identity(F.col("url")).alias("identity"))
+            .agg(F.countDistinct("url").alias("variants"), F.min("url").alias("first_url"),
+                 F.max("url").alias("last_url"))
+            .where(F.col("variants") >= 2))
+
+
 # DuckDB statements of the same results, over the tables as views ------------
 
 READ_CATALOGUE_SQL = "SELECT url, title, last_updated FROM catalogue"
@@ -227,3 +246,11 @@ SELECT day, count(*) AS rows, sum(CASE WHEN lag_us > 3600000000 THEN 1 ELSE 0 EN
        CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM l GROUP BY day
 """
+
+URL_VARIANT_GROUPS_SQL = """
+WITH u AS (SELECT url, lower(regexp_replace(regexp_replace(regexp_replace(url, '#.*$', ''), '\\?.*$', ''),
+                                            '/+$', '')) AS identity
+           FROM catalogue WHERE url IS NOT NULL)
+SELECT identity, count(DISTINCT url) AS variants, min(url) AS first_url, max(url) AS last_url
+FROM u GROUP BY identity HAVING count(DISTINCT url) >= 2
+"""
