@@ -32,23 +32,30 @@ def latest_cache_entries(cache: DataFrame) -> DataFrame:
     )
 
 
+def wanted_urls(catalogue: DataFrame) -> DataFrame:
+    """Distinct catalogue URLs that are not null and not blank."""
+    return catalogue.select("url").where(~is_blank("url")).distinct()
+
+
 def cache_misses(catalogue: DataFrame, cache: DataFrame) -> DataFrame:
     """Distinct catalogue URLs that are not null, not blank and not cached.
 
     Matching is on the exact, untrimmed string; a URL cached with '' is a hit.
+    ``cache`` may be the raw cache or its resolved entries.
     """
-    wanted = catalogue.select("url").where(~is_blank("url")).distinct()
-    return wanted.join(cache.select("url").distinct(), "url", "left_anti")
+    return wanted_urls(catalogue).join(cache.select("url").distinct(), "url", "left_anti")
 
 
 def summarize_fetches(urls: DataFrame, fetches: DataFrame, rules=None) -> DataFrame:
     """``url, summary`` for each URL from its latest fetch; '' when that fetch
-    failed or the URL was never fetched."""
-    fetched = fetch_requested(urls, fetches)
-    ok = fetched.where("ok").select("url", "html")
-    summarized = with_summary(ok, rules=rules) if rules else with_summary(ok)
-    failed = fetched.where(~F.col("ok")).select("url", F.lit("").alias("summary"))
-    return summarized.unionByName(failed)
+    failed or the URL was never fetched.
+
+    Failed fetches reach the page-text stage with a null body, so every URL
+    goes through one pass and the fetch resolution is planned once.
+    """
+    fetched = fetch_requested(urls, fetches).select("url", "ok", "html")
+    summarized = with_summary(fetched, rules=rules) if rules else with_summary(fetched)
+    return summarized.select("url", F.when(F.col("ok"), F.col("summary")).otherwise(F.lit("")).alias("summary"))
 
 
 def update_cache(cache: DataFrame, catalogue: DataFrame, fetches: DataFrame,
@@ -61,7 +68,7 @@ def update_cache(cache: DataFrame, catalogue: DataFrame, fetches: DataFrame,
     keeps the old time of every entry that was not fetched in this run.
     """
     entries = latest_cache_entries(cache)
-    misses = cache_misses(catalogue, cache)
+    misses = cache_misses(catalogue, entries)
     to_fetch = misses
     if retry_empty:
         catalogued = catalogue.select("url").where(~is_blank("url")).distinct()
@@ -83,7 +90,13 @@ def attach_summaries(catalogue: DataFrame, cache: DataFrame,
     URL (a cached '' stays ''); else the summary fetched in this run
     (``fetched``: ``url, summary``), '' when missing.
     """
-    entries = latest_cache_entries(cache).select("url", F.col("summary").alias("_cached"))
+    return attach_entries(catalogue, latest_cache_entries(cache), fetched)
+
+
+def attach_entries(catalogue: DataFrame, entries: DataFrame,
+                   fetched: DataFrame | None = None) -> DataFrame:
+    """``attach_summaries`` with the cache already resolved to one entry per URL."""
+    entries = entries.select("url", F.col("summary").alias("_cached"))
     out = catalogue.join(entries, "url", "left")
     if fetched is not None:
         out = out.join(fetched.select("url", F.col("summary").alias("_fetched")), "url", "left")

@@ -38,8 +38,9 @@ def cache_misses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_summaries_from(catalogue: DataFrame, cache: DataFrame, fetches: DataFrame) -> DataFrame:
     """Catalogue rows with ``summary`` from the cache, else from this run's fetch of each miss."""
-    fetched = C.summarize_fetches(C.cache_misses(catalogue, cache), fetches)
-    return C.attach_summaries(catalogue, cache, fetched)
+    entries = C.latest_cache_entries(cache)
+    fetched = C.summarize_fetches(C.cache_misses(catalogue, entries), fetches)
+    return C.attach_entries(catalogue, entries, fetched)
 
 
 def attach_summaries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A fetch table holds one row per request (``url``, ``html``, ``status``,
 ``error``, ``fetched_at`` and an id). The current result for a URL is its row
-with the greatest ``fetched_at``, then the greatest id. Resolving it is a
-grouped ``max`` over a struct, which Spark pre-aggregates on the map side, so
-a URL that holds a large share of all fetches never lands whole in one task.
+with the greatest ``fetched_at``, then the greatest id. The winners are found
+from the narrow columns with a grouped ``max`` over a struct, which Spark
+pre-aggregates on the map side, so a URL that holds a large share of all
+fetches never lands whole in one task; the bodies are joined back afterwards.
 """
 
 from __future__ import annotations
@@ -30,25 +31,40 @@ def fetch_error(error: Column, status: Column, present: Column) -> Column:
     )
 
 
+def latest_fetch_keys(fetches: DataFrame, id_col: str = "snap_id") -> DataFrame:
+    """``url, fetched_at, <id_col>`` of the latest fetch of every URL.
+
+    Only the narrow columns are read; the grouped ``max`` over a struct is
+    pre-aggregated in each task, so a URL holding a large share of all
+    fetches reaches the shuffle as one row per task.
+    """
+    best = F.max(F.struct("fetched_at", id_col)).alias("k")
+    return (fetches.select("url", "fetched_at", id_col).groupBy("url").agg(best)
+            .select("url", F.col("k.fetched_at").alias("fetched_at"), F.col(f"k.{id_col}").alias(id_col)))
+
+
 def latest_fetches(
     fetches: DataFrame,
     id_col: str = "snap_id",
     extra: tuple = (),
+    requested: DataFrame | None = None,
 ) -> DataFrame:
     """One row per URL: its latest fetch by (fetched_at, id).
 
     Returns ``url, <id_col>, status, html, error, fetched_at`` plus ``extra``
-    columns, and ``ok``.
+    columns, and ``ok``. With ``requested`` (a table with a ``url`` column)
+    only those URLs are resolved. The page bodies are joined back on
+    (url, id) after the winners are known, a key without hot values, so the
+    HTML of superseded fetches never enters an aggregate; a small winner set
+    is broadcast by Spark's own size checks.
     """
+    keys = latest_fetch_keys(fetches, id_col)
+    if requested is not None:
+        keys = keys.join(requested.select("url").distinct(), "url", "left_semi")
     payload = ["status", "html", "error", *extra]
-    best = F.max(F.struct("fetched_at", id_col, *payload)).alias("f")
-    return (
-        fetches.select("url", "fetched_at", id_col, *payload)
-        .groupBy("url")
-        .agg(best)
-        .select("url", *[F.col(f"f.{c}").alias(c) for c in (id_col, *payload, "fetched_at")])
-        .withColumn("ok", fetch_ok())
-    )
+    rows = (fetches.select("url", id_col, *payload).join(keys, ["url", id_col])
+            .dropDuplicates(["url", id_col]))
+    return rows.select("url", id_col, *payload, "fetched_at").withColumn("ok", fetch_ok())
 
 
 def fetch_requested(
@@ -62,10 +78,9 @@ def fetch_requested(
     fetch row is not ok, with error 'not fetched' and null status and time.
     The HTML is kept only for successful fetches.
     """
-    # Resolve the latest fetch first: the map-side partial aggregate shrinks a
-    # hot URL to one row per task before anything is joined on url.
-    latest = latest_fetches(fetches, id_col)
-    joined = requested_urls.select("url").distinct().join(latest, "url", "left")
+    requested = requested_urls.select("url").distinct()
+    latest = latest_fetches(fetches, id_col, requested=requested)
+    joined = requested.join(latest, "url", "left")
     present = F.col(id_col).isNotNull()
     ok = present & fetch_ok()
     return joined.select(
