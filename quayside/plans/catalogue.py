@@ -119,8 +119,10 @@ def rstrip_catalogue_in_place(spark: SparkSession, base_dir: str) -> DataFrame:
 def fetch_outcomes_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host and status: fetches, distinct URLs and failed fetches (exact repeats once)."""
     pp = load(spark, base_dir, "publication_pages")
-    rows = pp.dropDuplicates(["snap_id"]).select(
-        url_host("url").alias("host"), "status", "url", (~fetch_ok()).alias("failed"))
+    # Flags are computed before de-duplication, so the shuffle by fetch id
+    # carries narrow rows, never page bodies.
+    rows = pp.select("snap_id", url_host("url").alias("host"), "status", "url",
+                     (~fetch_ok()).alias("failed")).dropDuplicates(["snap_id"])
     return rows.groupBy("host", "status").agg(
         F.count(F.lit(1)).alias("fetches"), F.countDistinct("url").alias("urls"),
         F.sum(F.col("failed").cast("long")).alias("failed"))
@@ -163,9 +165,10 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_page_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of stored HTML length (rank error 1e-4)."""
-    pp = load(spark, base_dir, "publication_pages").dropDuplicates(["snap_id"]).where(F.col("html").isNotNull())
-    qs = F.percentile_approx(F.length("html").cast("bigint"), list(QUANTILES), 10_000)
-    picked = pp.agg(qs.alias("v"))
+    pp = load(spark, base_dir, "publication_pages").where(F.col("html").isNotNull())
+    sizes = pp.select("snap_id", F.length("html").cast("bigint").alias("chars")).dropDuplicates(["snap_id"])
+    qs = F.percentile_approx("chars", list(QUANTILES), 10_000)
+    picked = sizes.agg(qs.alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v").alias("chars"))
     return picked.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.chars").cast("bigint").alias("chars"))
