@@ -55,3 +55,15 @@ def test_classified_rows_match_catalogue(spark, sf001):
     tax = taxonomy(spark, sf001)
     labels = {r[0] for r in out.select("final_label").distinct().collect()}
     assert labels <= set(tax.labels) | {"Unclassified"}
+
+
+def test_run_counts_agree_with_jobs(spark, sf001):
+    from quayside.plans import listings, runs
+
+    got = {r["metric"]: r["value"] for r in runs.run_counts(spark, sf001).collect()}
+    assert got == {
+        "pages_crawled": listings.crawl_listings(spark, sf001).count(),
+        "catalogue_rows": listings.merge_catalogue(spark, sf001).count(),
+        "cached_urls": cache_jobs.update_cache(spark, sf001).count(),
+        "input_documents": load(spark, sf001, "catalogue").count(),
+    }
