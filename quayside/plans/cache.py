@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from quayside.functions.text import is_blank, sql_is_blank, ustrip
 from quayside.operators import cache as C
 from quayside.plans.common import RUN_TS, load, reread, working_copy
+from quayside.sources.live import FetchPolicy, fetch_live
 from quayside.sources.snapshots import fetch_requested
-from quayside.sources.tables import CACHE_SCHEMA, CATALOGUE_SCHEMA, read_or_empty, table_path, write_table
+from quayside.sources.tables import (CACHE_SCHEMA, CATALOGUE_SCHEMA, PUBLICATION_PAGES_SCHEMA, read_or_empty,
+                                     table_path, write_table)
 
 
 def latest_cache_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,6 +96,24 @@ def fill_summary_cache(spark: SparkSession, base_dir: str, run_ts: datetime = RU
                                  load(spark, base_dir, "publication_pages"), run_ts)
 
 
+def fill_summary_cache_live(spark: SparkSession, catalogue_path: str, cache_path: str, factory,
+                            folder: str, run_ts: datetime, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """The cache fill with the misses fetched live over HTTP.
+
+    The misses are fetched once (``fetch_live``) and written to
+    ``<folder>/fetches`` before anything reads them, so a retried or repeated
+    stage never repeats a request; the fill then runs over that table.
+    """
+    catalogue = read_or_empty(spark, catalogue_path, CATALOGUE_SCHEMA)
+    entries = C.latest_cache_entries(read_or_empty(spark, cache_path, CACHE_SCHEMA))
+    fetched = fetch_live(C.cache_misses(catalogue, entries), factory, policy)
+    path = f"{folder}/fetches"
+    (fetched.withColumn("snap_id", F.monotonically_increasing_id())
+     .withColumn("received_at", F.col("fetched_at")).write.mode("errorifexists").parquet(path))
+    fetches = spark.read.schema(PUBLICATION_PAGES_SCHEMA).parquet(path)
+    return fill_summary_cache_at(spark, catalogue_path, cache_path, fetches, run_ts)
+
+
 def orphan_cache_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cache entries whose URL no catalogue row holds."""
     return C.orphan_cache_entries(load(spark, base_dir, "summary_cache"), load(spark, base_dir, "catalogue"))
