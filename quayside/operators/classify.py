@@ -28,6 +28,7 @@ FLAG_BELOW_THRESHOLD = "REVIEW_SCORE_BELOW_THRESHOLD"
 FLAG_LOW_MARGIN = "REVIEW_LOW_MARGIN"
 ALL_FLAGS = (FLAG_OK, FLAG_EMPTY, FLAG_LOW_SCORE, FLAG_BELOW_THRESHOLD, FLAG_LOW_MARGIN)
 
+# Entailment hypothesis per label; "{}" is replaced by the label name.
 HYPOTHESIS_TEMPLATE = "This GOV.UK document relates to {}."
 
 # Scores and margins are compared after rounding to this many decimals, so

@@ -17,8 +17,7 @@ from quayside.operators.crawl import DEFAULT_MAX_PAGES, ListingWalk
 from quayside.plans.common import load, reread, working_copy
 from quayside.session import workspace
 from quayside.sources.snapshots import fetch_ok
-from quayside.sources.tables import (CATALOGUE_SCHEMA, export_csv, read_or_empty, table_path,
-                                     write_table)
+from quayside.sources.tables import CATALOGUE_SCHEMA, export_csv, read_or_empty, write_table
 
 ITEM_COLUMNS = ["source_id", "page_no", "pos", "title", "url", "last_updated"]
 
@@ -143,10 +142,3 @@ def new_items_per_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("source_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ("pages", "items", "new_items", "new_urls")])
 
-
-def listing_items_table(spark: SparkSession, base_dir: str) -> str:
-    """Path of a CSV export of all walked items (for hand inspection)."""
-    folder = workspace(spark, "items")
-    path = table_path(folder, "items")
-    export_csv(_items(walk(spark, base_dir)), path)
-    return path
