@@ -81,9 +81,16 @@ DISPLAY_DATE_SHAPE = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}\z"
 DISPLAY_DATE_FORMAT = "d MMMM yyyy"
 
 
-def parse_display_date(c: Column | str) -> Column:
-    """Parse a display date; 'N/A', invalid calendar dates and other text give null."""
+def parse_display_date(c: Column | str, formats: tuple | None = None) -> Column:
+    """Parse a display date; 'N/A', invalid calendar dates and other text give null.
+
+    By default the text, stripped at both ends, must look like '3 March 2024'
+    (month names in any case). With ``formats`` (Spark datetime patterns) the
+    first pattern that parses the stripped text wins.
+    """
     s = ustrip(c)
+    if formats:
+        return F.coalesce(*[F.try_to_date(s, f) for f in formats])
     return F.when(
         s.rlike(DISPLAY_DATE_SHAPE),
         F.try_to_date(F.initcap(s), DISPLAY_DATE_FORMAT),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import cache as C
@@ -139,11 +139,12 @@ def final_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     tax = taxonomy(spark, base_dir)
     labels = spark.createDataFrame([(x,) for x in (*tax.labels, K.UNCLASSIFIED)], "final_label string")
     counts = classified.groupBy("final_label").agg(F.count(F.lit(1)).alias("rows"))
-    total = classified.agg(F.count(F.lit(1)).alias("total"))
-    out = labels.join(counts, "final_label", "left").crossJoin(total)
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
-    return out.select("final_label", rows.alias("rows"),
-                      F.when(F.col("total") > 0, rows / F.col("total")).otherwise(F.lit(0.0)).alias("share"))
+    # One row per label: the total is a window over that small result.
+    out = labels.join(counts, "final_label", "left").select("final_label", rows.alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return out.select("final_label", "rows",
+                      F.when(total > 0, F.col("rows") / total).otherwise(F.lit(0.0)).alias("share"))
 
 
 def review_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,3 +60,15 @@ def test_result_does_not_depend_on_partition_count(spark, sf001, job):
         results.append(sorted(tuple(r) for r in df.select(*rounded).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_display_dates(spark):
+    from quayside.functions.text import parse_display_date
+
+    values = ["3 March 2024", "03 march 2024", " 3 MARCH 2024\t", "31 February 2024", "N/A", "", "3 Sept 2024",
+              "2024-03-03", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(parse_display_date("s").cast("string")).collect()]
+    assert got == ["2024-03-03", "2024-03-03", "2024-03-03", None, None, None, None, None, None]
+    custom = [r[0] for r in df.select(parse_display_date("s", ("yyyy-MM-dd", "d MMMM yyyy")).cast("string")).collect()]
+    assert custom[0] == "2024-03-03" and custom[7] == "2024-03-03" and custom[4] is None
