@@ -8,9 +8,10 @@ the written cache back instead of recomputing the fetches.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import is_blank, sql_is_blank, ustrip
@@ -21,6 +22,8 @@ from quayside.sources.snapshots import fetch_requested
 from quayside.sources.tables import (CACHE_SCHEMA, CATALOGUE_SCHEMA, PUBLICATION_PAGES_SCHEMA, read_or_empty,
                                      table_path, write_table)
 
+LOG = logging.getLogger(__name__)
+
 
 def latest_cache_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One cache entry per URL: the row with the latest ``last_scraped``."""
@@ -85,7 +88,12 @@ def fill_summary_cache_at(spark: SparkSession, catalogue_path: str, cache_path:
     """
     catalogue = read_or_empty(spark, catalogue_path, CATALOGUE_SCHEMA)
     cache = read_or_empty(spark, cache_path, CACHE_SCHEMA)
-    write_table(C.update_cache(cache, catalogue, fetches, run_ts), cache_path)
+    counts = Observation("cache_fill")
+    updated = C.update_cache(cache, catalogue, fetches, run_ts).observe(
+        counts, F.count(F.lit(1)).alias("cached_urls"),
+        F.sum((F.col("summary") == "").cast("long")).alias("empty_summaries"))
+    write_table(updated, cache_path)
+    LOG.info("cache fill wrote %s", counts.get)
     return reread(spark, cache_path, "summary_cache")
 
 

@@ -8,7 +8,9 @@ joined back from the same parsed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import catalogue as cat
@@ -19,6 +21,8 @@ from quayside.session import workspace
 from quayside.sources.snapshots import fetch_ok
 from quayside.sources.tables import CATALOGUE_SCHEMA, export_csv, read_or_empty, write_table
 
+LOG = logging.getLogger(__name__)
+
 ITEM_COLUMNS = ["source_id", "page_no", "pos", "title", "url", "last_updated"]
 
 
@@ -115,7 +119,9 @@ def refresh_catalogue_at(spark: SparkSession, sources: DataFrame, listing_pages:
     w = ListingWalk(sources, listing_pages, max_pages=max_pages)
     write_table(w.errors(), errors_path)
     merged = cat.merge_catalogue(existing, _items(w))
-    write_table(merged, catalogue_path)
+    counts = Observation("catalogue_refresh")
+    write_table(merged.observe(counts, F.count(F.lit(1)).alias("catalogue_rows")), catalogue_path)
+    LOG.info("catalogue refresh wrote %s", counts.get)
     return reread(spark, catalogue_path, "catalogue")
 
 
