@@ -148,3 +148,42 @@ x AS (SELECT e.url, coalesce(j.lead, {sql_strip("coalesce(e.summary, '')")}) AS
       FROM e LEFT JOIN j ON e.url = j.url)
 SELECT url, {_sql_clip('t', 1500)} AS reduced FROM x
 """
+
+
+def _mmr_sql(k: int, relevance_weight: float) -> str:
+    """Greedy MMR unrolled into ``k`` steps: each step scores the unpicked
+    sentences against those picked so far and keeps the best (ties: lowest pos)."""
+    lam = relevance_weight
+    parts = [
+        f"rel AS ({CENTROID_RELEVANCE_SQL})",
+        f"pairs AS ({SENTENCE_SIMILARITY_SQL})",
+        "sim AS (SELECT url, pos_a AS a, pos_b AS b, similarity AS s FROM pairs "
+        "UNION ALL SELECT url, pos_b, pos_a, similarity FROM pairs)",
+        "p1 AS (SELECT url, pos, 1 AS pick FROM (SELECT url, pos, row_number() OVER "
+        "(PARTITION BY url ORDER BY round(relevance, 9) DESC, pos) AS rn FROM rel) WHERE rn = 1)",
+        "picked1 AS (SELECT * FROM p1)",
+    ]
+    for step in range(2, k + 1):
+        prev = f"picked{step - 1}"
+        parts.append(
+            f"c{step} AS (SELECT r.url, r.pos, round({lam} * r.relevance - {1 - lam} * coalesce(m.red, 0), 9) AS score "
+            f"FROM rel r LEFT JOIN (SELECT s.url, s.a AS pos, max(s.s) AS red FROM sim s JOIN {prev} p "
+            f"ON s.url = p.url AND s.b = p.pos GROUP BY s.url, s.a) m ON m.url = r.url AND m.pos = r.pos "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {prev} p WHERE p.url = r.url AND p.pos = r.pos))")
+        parts.append(
+            f"p{step} AS (SELECT url, pos, {step} AS pick FROM (SELECT url, pos, row_number() OVER "
+            f"(PARTITION BY url ORDER BY score DESC, pos) AS rn FROM c{step}) WHERE rn = 1)")
+        parts.append(f"picked{step} AS (SELECT * FROM {prev} UNION ALL SELECT * FROM p{step})")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT url, CAST(pick AS INTEGER) AS pick, pos FROM picked{k}"
+
+
+MMR_SELECT_SQL = _mmr_sql(8, 0.7)
+
+REDUCE_TEXT_SQL = f"""
+WITH e AS ({LATEST_CACHE_ENTRIES_SQL}), s AS ({SPLIT_SENTENCES_SQL}), m AS ({MMR_SELECT_SQL}),
+j AS (SELECT s.url, string_agg(s.sentence, ' ' ORDER BY s.pos) AS chosen
+      FROM s JOIN m ON s.url = m.url AND s.pos = m.pos GROUP BY s.url),
+x AS (SELECT e.url, coalesce(j.chosen, {sql_strip("coalesce(e.summary, '')")}) AS t
+      FROM e LEFT JOIN j ON e.url = j.url)
+SELECT url, {_sql_clip('t', 1500)} AS reduced FROM x
+"""
