@@ -122,3 +122,8 @@ def sql_is_blank(expr: str) -> str:
 
 
 SQL_HOST = "lower(regexp_extract(url, '^[^:/?#]*://([^/?#]*)', 1))"
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -12,9 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quayside.functions.text import is_blank
+from quayside.functions.text import is_blank, ntz_literal
 from quayside.operators.extract import with_summary
 from quayside.sources.snapshots import fetch_requested
 
@@ -76,7 +75,7 @@ def update_cache(cache: DataFrame, catalogue: DataFrame, fetches: DataFrame,
         to_fetch = misses.unionByName(empties)
     fetched = summarize_fetches(to_fetch, fetches, rules).withColumn("_new", F.lit(True))
     kept = entries.join(fetched.select("url"), "url", "left_anti") if retry_empty else entries
-    ts = F.lit(run_ts).cast(T.TimestampNTZType())
+    ts = ntz_literal(run_ts)
     old = kept.select("url", "summary", (F.col("last_scraped") if keep_timestamps else ts).alias("last_scraped"))
     new = fetched.select("url", "summary", ts.alias("last_scraped"))
     return old.unionByName(new)

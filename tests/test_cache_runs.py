@@ -67,3 +67,12 @@ def test_run_counts_agree_with_jobs(spark, sf001):
         "cached_urls": cache_jobs.update_cache(spark, sf001).count(),
         "input_documents": load(spark, sf001, "catalogue").count(),
     }
+
+
+def test_run_time_ignores_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stamps = {r[0] for r in cache_jobs.update_cache(spark, sf001).select("last_scraped").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert stamps == {RUN_TS}
