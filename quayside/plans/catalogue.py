@@ -10,7 +10,7 @@ from quayside.functions.text import (SQL_HOST, parse_display_date, sql_rstrip, s
                                      urstrip)
 from quayside.operators import catalogue as cat
 from quayside.plans.common import load, reread, working_copy
-from quayside.session import workspace
+from quayside.session import materialize, workspace
 from quayside.sources.snapshots import fetch_ok
 from quayside.sources.tables import (CACHE_SCHEMA, CATALOGUE_SCHEMA, export_csv, read_csv,
                                      read_or_empty, read_table, table_path, write_table)
@@ -143,6 +143,8 @@ def late_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Hosts whose sketch estimate falls below this are recounted exactly.
 EXACT_BELOW = 200
+# Largest list of small hosts that is broadcast for the exact recount.
+MAX_BROADCAST_HOSTS = 100_000
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,12 +152,20 @@ def approx_distinct_urls_per_host(spark: SparkSession, base_dir: str) -> DataFra
 
     Small hosts, whose estimate is under ``EXACT_BELOW``, are recounted
     exactly; only their (host, url) pairs take part in that distinct count.
+    The per-host estimates are checkpointed, since they are read twice.
     """
     pairs = load(spark, base_dir, "publication_pages").select(url_host("url").alias("host"), "url")
-    est = pairs.groupBy("host").agg(F.approx_count_distinct("url", 0.01).alias("approx"))
+    est = materialize(pairs.groupBy("host").agg(F.approx_count_distinct("url", 0.01).alias("approx")))
     small = est.where(F.col("approx") < EXACT_BELOW).select("host")
-    exact = pairs.join(small, "host", "left_semi").distinct().groupBy("host").agg(
-        F.count(F.lit(1)).alias("exact"))
+    if small.count() <= MAX_BROADCAST_HOSTS:
+        # A bounded list of hosts filters the pairs where they are read.
+        exact_pairs = pairs.join(F.broadcast(small), "host", "left_semi").distinct()
+        exact = exact_pairs.groupBy("host").agg(F.count(F.lit(1)).alias("exact"))
+    else:
+        # Too many small hosts to broadcast: count every host exactly, spread by
+        # (host, url) first so no host lands whole in one task, then keep the small ones.
+        exact = (pairs.distinct().groupBy("host").agg(F.count(F.lit(1)).alias("exact"))
+                 .join(small, "host", "left_semi"))
     return est.join(exact, "host", "left").select(
         "host", F.coalesce("exact", "approx").cast("bigint").alias("approx_urls"))
 

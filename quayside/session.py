@@ -63,3 +63,9 @@ def workspace(spark: SparkSession, name: str = "run") -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -62,8 +62,12 @@ def latest_fetches(
     if requested is not None:
         keys = keys.join(requested.select("url").distinct(), "url", "left_semi")
     payload = ["status", "html", "error", *extra]
-    rows = (fetches.select("url", id_col, *payload).join(keys, ["url", id_col])
-            .dropDuplicates(["url", id_col]))
+    # Copies of one fetch share (url, id); they are collapsed by a grouped
+    # de-duplication that Spark pre-aggregates in each task, so even a fetch
+    # copied into a large share of all rows is not one hot join key. The join
+    # then reuses that partitioning.
+    rows = (fetches.select("url", id_col, *payload).dropDuplicates(["url", id_col])
+            .join(keys, ["url", id_col]))
     return rows.select("url", id_col, *payload, "fetched_at").withColumn("ok", fetch_ok())
 
 
