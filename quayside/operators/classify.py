@@ -2,8 +2,9 @@
 
 A scorer turns a text column into an ``array<double>`` of logits, one per
 label in ``label_idx`` order. The decision steps (softmax, top two labels,
-acceptance, review flag) are built-in array expressions, so they stay inside
-generated code. Texts that are null or shorter than ``min_chars`` after
+acceptance, review flag) are per-label column arithmetic, built when the
+plan is made from the known number of labels, so they compile into
+whole-stage generated code. Texts that are null or shorter than ``min_chars`` after
 stripping skip the scorer and get the empty-text sentinel.
 
 The taxonomy is a small, fixed dimension table; it is turned into a literal
@@ -84,10 +85,6 @@ class Taxonomy:
 # Scorers ---------------------------------------------------------------------
 
 
-def _member_of(words: Column):
-    return lambda t: F.array_contains(words, t)
-
-
 class KeywordScorer:
     """Stand-in scorer: logit = ln(1 + number of tokens equal to one of the
     label's keywords). Tokens are lowercase runs of two or more letters,
@@ -104,15 +101,23 @@ class KeywordScorer:
     def prepare(self, text: Column) -> Column:
         return tokens(text)
 
-    def hits(self, toks: Column) -> Column:
+    def hit_counts(self, toks: Column) -> list:
+        """Per label, the tokens equal to one of its keywords, repeats counted:
+        the sum over its distinct keywords of how many tokens ``array_remove``
+        takes out (plain expressions, so they compile into generated code)."""
+        n = F.size(toks)
         per_label = []
         for kws in self.taxonomy.keywords:
-            kw_arr = F.array(*[F.lit(k.lower()) for k in kws]) if kws else F.array().cast("array<string>")
-            per_label.append(F.size(F.filter(toks, _member_of(kw_arr))))
-        return F.array(*per_label)
+            distinct = sorted({k.lower() for k in kws})
+            counts = [n - F.size(F.array_remove(toks, F.lit(k))) for k in distinct]
+            per_label.append(sum(counts[1:], counts[0]) if counts else F.lit(0))
+        return per_label
+
+    def hits(self, toks: Column) -> Column:
+        return F.array(*self.hit_counts(toks))
 
     def logits(self, toks: Column) -> Column:
-        return F.transform(self.hits(toks), lambda h: F.log1p(h.cast("double")))
+        return F.array(*[F.log1p(c.cast("double")) for c in self.hit_counts(toks)])
 
 
 def with_logits(df: DataFrame, text: Column, scorer, out: str = "_logits") -> DataFrame:
@@ -131,39 +136,6 @@ def with_logits(df: DataFrame, text: Column, scorer, out: str = "_logits") -> Da
 # Decision steps ----------------------------------------------------------------
 
 
-def softmax(logits: Column) -> Column:
-    """Single-label normalisation: exp(logit) / sum of exp over the labels."""
-    m = F.array_max(logits)
-    e = F.transform(logits, lambda x: F.exp(x - m))
-    total = F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(e, lambda x: x / total)
-
-
-def top_two(scores: Column, taxonomy: Taxonomy) -> Column:
-    """Struct ``label, score, margin`` of the best label.
-
-    Labels are ordered by score rounded to 9 decimals, descending, then by
-    ``label_idx``; margin is the best score minus the second best (the score
-    itself when there is a single label).
-    """
-    n = len(taxonomy)
-    idx = taxonomy.idx_column()
-    names = taxonomy.labels_column()
-    ranked = F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.struct(
-            (-F.round(F.get(scores, i), DECISION_DECIMALS)).alias("key"),
-            F.get(idx, i).alias("label_idx"),
-            F.get(names, i).alias("label"),
-            F.get(scores, i).alias("score"),
-        ),
-    ))
-    first = F.get(ranked, 0)
-    second = F.get(ranked, 1)
-    margin = F.when(second.isNull(), first["score"]).otherwise(first["score"] - second["score"])
-    return F.struct(first["label"].alias("label"), first["score"].alias("score"), margin.alias("margin"))
-
-
 def accepted_label(label: Column, score: Column, margin: Column,
                    th: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """The label when score >= min_score and margin >= min_margin, else 'Unclassified'."""
@@ -198,11 +170,56 @@ PREDICTION_FIELDS = ("label", "score", "margin", "final_label", "review_flag")
 
 def with_decision(df: DataFrame, logits_col: str, taxonomy: Taxonomy) -> DataFrame:
     """Adds ``_scores`` (softmax of the logits) and ``_top`` (best label,
-    score, margin) as separate projections, each array computed once."""
-    return (
-        df.withColumn("_scores", softmax(F.col(logits_col)))
-        .withColumn("_top", top_two(F.col("_scores"), taxonomy))
-    )
+    score, margin).
+
+    The number of labels is known when the plan is built, so the steps are
+    written as per-label column arithmetic in a few staged projections rather
+    than as lambdas over arrays: they compile into whole-stage generated code,
+    and each intermediate value is computed once. The ranking is the one of
+    ``top_two``: score rounded to 9 decimals, descending, then ``label_idx``.
+    """
+    n = len(taxonomy)
+    logits = F.col(logits_col)
+    cols = [f"_s{i}" for i in range(n)]
+    rounded = [f"_r{i}" for i in range(n)]
+    out = df.withColumn("_lmax", F.greatest(*[F.get(logits, i) for i in range(n)]) if n > 1 else F.get(logits, 0))
+    out = out.withColumns({f"_e{i}": F.exp(F.get(logits, i) - F.col("_lmax")) for i in range(n)})
+    out = out.withColumn("_etot", sum((F.col(f"_e{i}") for i in range(1, n)), F.col("_e0")))
+    out = out.withColumns({cols[i]: F.col(f"_e{i}") / F.col("_etot") for i in range(n)})
+    out = out.withColumns({rounded[i]: F.round(cols[i], DECISION_DECIMALS) for i in range(n)})
+
+    def first_at(value, skip=None):
+        case = None
+        for i in range(n):
+            cond = F.col(rounded[i]) == value
+            if skip is not None:
+                cond = cond & (skip != i)
+            case = F.when(cond, F.lit(i)) if case is None else case.when(cond, F.lit(i))
+        return case
+
+    out = out.withColumn("_best", first_at(F.greatest(*[F.col(c) for c in rounded]) if n > 1 else F.col(rounded[0])))
+    if n > 1:
+        others = [F.when(F.col("_best") != i, F.col(rounded[i])) for i in range(n)]
+        out = out.withColumn("_second", first_at(F.greatest(*others), skip=F.col("_best")))
+    else:
+        out = out.withColumn("_second", F.lit(None).cast("int"))
+
+    def pick(index, values):
+        case = None
+        for i in range(n):
+            cond = index == i
+            case = F.when(cond, values[i]) if case is None else case.when(cond, values[i])
+        return case
+
+    scores = [F.col(c) for c in cols]
+    best_score = pick(F.col("_best"), scores)
+    second_score = pick(F.col("_second"), scores)
+    label = pick(F.col("_best"), [F.lit(x) for x in taxonomy.labels])
+    margin = F.when(F.col("_second").isNull(), best_score).otherwise(best_score - second_score)
+    out = out.withColumn("_scores", F.array(*scores)).withColumn(
+        "_top", F.struct(label.alias("label"), best_score.alias("score"), margin.alias("margin")))
+    temp = ["_lmax", "_etot", "_best", "_second", *[f"_e{i}" for i in range(n)], *cols, *rounded]
+    return out.drop(*temp)
 
 
 def classify(df: DataFrame, text_col: str, taxonomy: Taxonomy, scorer=None,
@@ -301,7 +318,7 @@ def label_scores(docs: DataFrame, id_col: str, text_col: str, taxonomy: Taxonomy
     """``id, label_idx, score``: the softmax of the logits per document."""
     scorer = scorer or KeywordScorer(taxonomy)
     staged = with_logits(docs.where(~is_gated(F.col(text_col), th)), F.col(text_col), scorer)
-    staged = staged.withColumn("_scores", softmax(F.col("_logits")))
+    staged = with_decision(staged, "_logits", taxonomy)
     return _explode_per_label(staged, id_col, taxonomy, score="_scores")
 
 
