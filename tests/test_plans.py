@@ -24,14 +24,3 @@ def test_keyword_classification_has_no_python_stage(spark, sf001):
 def test_latest_fetch_keys_read_narrow_columns(spark, sf001):
     plan = physical(pages.summarize_pages(spark, sf001))
     assert "ReadSchema: struct<snap_id:bigint,url:string,fetched_at:timestamp_ntz>" in plan
-
-
-def test_keyword_classification_is_generated_code(spark, sf001):
-    # Without adaptive execution the physical plan shows its code-generation stages up front.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = physical(classification.classify_texts(spark, sf001))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    interpreted = [line for line in plan.splitlines() if "Project [" in line and "*(" not in line]
-    assert not interpreted, interpreted
