@@ -99,6 +99,11 @@ def filter_new_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.filter_new(_items(walk(spark, base_dir)), load(spark, base_dir, "catalogue"))
 
 
+def stale_catalogue_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogued URLs whose walked listing item now shows another title or date."""
+    return cat.stale_entries(load(spark, base_dir, "catalogue"), _items(walk(spark, base_dir)))
+
+
 def merge_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue plus the first item of each new URL (insert-only)."""
     return cat.merge_catalogue(load(spark, base_dir, "catalogue"), _items(walk(spark, base_dir)))
