@@ -92,11 +92,6 @@ def with_summary(pages: DataFrame, html_col: str = "html",
     )
 
 
-def explode_blocks(df: DataFrame, keys, blocks_col: str = "blocks") -> DataFrame:
-    """One row per block: ``keys..., pos, block``."""
-    return df.select(*keys, F.posexplode(blocks_col).alias("pos", "block"))
-
-
 # Listing pages -------------------------------------------------------------
 
 LISTING_PARSE_TYPE = T.StructType([

@@ -18,11 +18,14 @@ class WordOverlapModel:
     """Made up for the test: logit = 1 if the hypothesis' last word, lowercased
     and without the full stop, occurs in the premise, else 0."""
 
-    calls = []
+    def __init__(self, max_pairs=64):
+        self.max_pairs = max_pairs
 
     def __call__(self):
+        max_pairs = self.max_pairs
+
         def score(premises, hypotheses):
-            assert len(premises) == len(hypotheses) <= 3
+            assert len(premises) == len(hypotheses) <= max_pairs
             return [1.0 if h.rstrip(".").split()[-1].lower() in p.lower() else 0.0
                     for p, h in zip(premises, hypotheses)]
 
@@ -32,7 +35,7 @@ class WordOverlapModel:
 def test_scorer_batches_and_skips_gated_rows(spark):
     rows = [("a", "The harbour master"), ("b", None), ("c", "abc"), ("d", "fishing boats and fish")]
     df = spark.createDataFrame(rows, "id string, text string").repartition(2)
-    scorer = EntailmentScorer(TAX, WordOverlapModel(), pairs_per_call=3)
+    scorer = EntailmentScorer(TAX, WordOverlapModel(max_pairs=3), pairs_per_call=3)
     out = {r["id"]: r for r in K.classify(df, "text", TAX, scorer=scorer).collect()}
     assert out["a"]["label"] == "Harbour" and out["d"]["label"] == "Fishing"
     assert out["b"]["review_flag"] == "REVIEW_EMPTY" and out["c"]["review_flag"] == "REVIEW_EMPTY"
@@ -50,3 +53,14 @@ def test_logits_in_label_order(spark):
     scorer = EntailmentScorer(TAX, WordOverlapModel())
     got = K.with_logits(df, F.col("text"), scorer).first()["_logits"]
     assert got == [0.0, 1.0]
+
+
+def test_zero_shot_jobs_run_with_a_supplied_model(spark, sf001):
+    from quayside.plans import classification, zero_shot
+
+    texts = zero_shot.classify_texts_zero_shot(spark, sf001, WordOverlapModel())
+    assert texts.count() == classification.classify_texts(spark, sf001).count()
+    logits = zero_shot.zero_shot_label_logits(spark, sf001, WordOverlapModel())
+    assert logits.count() == classification.keyword_label_logits(spark, sf001).count()
+    catalogue = zero_shot.classify_catalogue_reduced_zero_shot(spark, sf001, WordOverlapModel())
+    assert catalogue.columns == classification.CLASSIFIED_COLUMNS
