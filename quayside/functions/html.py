@@ -285,15 +285,41 @@ def select_main(root: Element, main_classes):
     return body
 
 
-def text_blocks(main: Element, block_tags) -> list:
-    """Text of every block element inside ``main`` in document order."""
+def kept_for_summary(block: str, rules) -> bool:
+    """The summary's block filter: long enough and free of skip phrases."""
+    low = block.lower()
+    return len(block) >= rules.min_block_chars and not any(p in low for p in rules.skip_phrases)
+
+
+def text_blocks(main: Element, block_tags, summary_rules=None) -> list:
+    """Text of every block element inside ``main`` in document order.
+
+    With ``summary_rules`` the walk stops once the blocks the summary keeps
+    (filtered, first occurrences) already fill ``max_chars``: later blocks
+    cannot change the cut summary. This bounds the work on pages whose
+    unclosed paragraphs make every block hold all later text.
+    """
     tags = set(block_tags)
-    return [text_joined(el) for el in iter_elements(main) if el.tag in tags]
+    if summary_rules is None:
+        return [text_joined(el) for el in iter_elements(main) if el.tag in tags]
+    out, seen, filled = [], set(), -1
+    for el in iter_elements(main):
+        if el.tag not in tags:
+            continue
+        block = text_joined(el)
+        out.append(block)
+        if block not in seen and kept_for_summary(block, summary_rules):
+            seen.add(block)
+            filled += 1 + len(block)
+            if filled >= summary_rules.max_chars:
+                break
+    return out
 
 
-def page_blocks(html: str | None, rules: PageTextRules = PageTextRules()):
+def page_blocks(html: str | None, rules: PageTextRules = PageTextRules(), for_summary: bool = False):
     """Raw text blocks of a page's main content, or None when the page has no
-    main container and no body (or no html)."""
+    main container and no body (or no html). ``for_summary`` stops once the
+    summary is determined (see ``text_blocks``)."""
     if html is None:
         return None
     root = parse_html(html)
@@ -302,7 +328,7 @@ def page_blocks(html: str | None, rules: PageTextRules = PageTextRules()):
     main = select_main(root, rules.main_classes)
     if main is None:
         return None
-    return text_blocks(main, rules.block_tags)
+    return text_blocks(main, rules.block_tags, rules if for_summary else None)
 
 
 def visible_chars(el) -> int:
@@ -349,11 +375,9 @@ def summarize_blocks(blocks, rules: PageTextRules = PageTextRules()) -> str:
         return ""
     seen, kept = set(), []
     for b in blocks:
-        low = b.lower()
-        if len(b) >= rules.min_block_chars and not any(p in low for p in rules.skip_phrases):
-            if b not in seen:
-                seen.add(b)
-                kept.append(b)
+        if kept_for_summary(b, rules) and b not in seen:
+            seen.add(b)
+            kept.append(b)
     return " ".join(kept)[: rules.max_chars]
 
 

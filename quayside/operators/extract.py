@@ -21,15 +21,16 @@ DEFAULT_PAGE_RULES = PageTextRules()
 DEFAULT_LISTING_RULES = ListingRules()
 
 
-def _blocks_udf(rules: PageTextRules):
+def _blocks_udf(rules: PageTextRules, for_summary: bool):
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def page_blocks(html: pd.Series) -> pd.Series:
-        return pd.Series([H.page_blocks(h, rules) if isinstance(h, str) else None for h in html])
+        return pd.Series([H.page_blocks(h, rules, for_summary) if isinstance(h, str) else None for h in html])
 
     return page_blocks
 
 
-def page_blocks_column(html: Column | str, rules: PageTextRules = DEFAULT_PAGE_RULES) -> Column:
+def page_blocks_column(html: Column | str, rules: PageTextRules = DEFAULT_PAGE_RULES,
+                       for_summary: bool = False) -> Column:
     """Raw text blocks of each page's main content (null: no body or main, or no html).
 
     Noise selectors are removed, then parents of cookie-phrase text, then the
@@ -37,7 +38,7 @@ def page_blocks_column(html: Column | str, rules: PageTextRules = DEFAULT_PAGE_R
     document order, nested ones included.
     """
     html = F.col(html) if isinstance(html, str) else html
-    return _blocks_udf(rules)(html)
+    return _blocks_udf(rules, for_summary)(html)
 
 
 def filter_blocks_column(blocks: Column | str, rules: PageTextRules = DEFAULT_PAGE_RULES) -> Column:
@@ -77,16 +78,22 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def with_page_blocks(pages: DataFrame, html_col: str = "html",
-                     rules: PageTextRules = DEFAULT_PAGE_RULES) -> DataFrame:
-    """Adds ``blocks`` and drops the HTML column."""
-    return pages.withColumn("blocks", page_blocks_column(html_col, rules)).drop(html_col)
+                     rules: PageTextRules = DEFAULT_PAGE_RULES, for_summary: bool = False) -> DataFrame:
+    """Adds ``blocks`` and drops the HTML column. With ``for_summary`` only
+    the blocks that can reach the cut summary are produced."""
+    return pages.withColumn("blocks", page_blocks_column(html_col, rules, for_summary)).drop(html_col)
 
 
 def with_summary(pages: DataFrame, html_col: str = "html",
                  rules: PageTextRules = DEFAULT_PAGE_RULES) -> DataFrame:
-    """Adds ``summary`` (the page's main text) and drops the HTML column."""
+    """Adds ``summary`` (the page's main text) and drops the HTML column.
+
+    The Python stage stops reading a page once its summary is determined;
+    filtering, de-duplication, joining and the cut run as built-in
+    expressions on what it returns.
+    """
     return (
-        with_page_blocks(pages, html_col, rules)
+        with_page_blocks(pages, html_col, rules, for_summary=True)
         .withColumn("summary", summary_column("blocks", rules))
         .drop("blocks")
     )

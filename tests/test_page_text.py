@@ -96,3 +96,28 @@ def test_next_link_only_in_first_pagination_div():
     html = ('<div class="govuk-pagination__next"></div>'
             '<div class="govuk-pagination__next"><a class="govuk-link govuk-pagination__link" href="/2">n</a></div>')
     assert listing(html)[1] is None
+
+
+def test_summary_path_stops_early_but_agrees(data_root):
+    import os
+    import time
+
+    import duckdb
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = duckdb.connect().sql(
+        f"SELECT html FROM read_parquet('{folder}/publication_pages.parquet') WHERE html IS NOT NULL").fetchall()
+    for (page,) in rows:
+        full = H.page_blocks(page)
+        short = H.page_blocks(page, for_summary=True)
+        assert H.summarize_blocks(short) == H.summarize_blocks(full)
+        if full is None:
+            assert short is None
+        else:
+            assert full[:len(short)] == short
+    # Made up for the test: 3,000 unclosed paragraphs, so each block holds all later text.
+    nested = "<html><body>" + "".join(f"<p>paragraph number {i} " for i in range(3000)) + "</body></html>"
+    start = time.time()
+    short = H.page_blocks(nested, for_summary=True)
+    assert time.time() - start < 5 and len(short) == 1
+    assert H.summarize_blocks(short) == H.summarize_blocks([short[0]])
