@@ -258,18 +258,18 @@ def strip_phrase_parents(root: Element, phrases) -> int:
     included) whose lowercase form contains one of the phrases; returns how
     many elements were removed."""
     removed = 0
-    nodes = [n for n in iter_nodes(root) if isinstance(n, Text)]
-    for node in nodes:
+    matches = [n for n in iter_nodes(root)
+               if isinstance(n, Text) and any(p in n.data.lower() for p in phrases)]
+    for node in matches:
         parent = node.parent
+        # A node inside an element removed for an earlier match is gone already.
         if parent is None or not _attached(node, root):
             continue
-        low = node.data.lower()
-        if any(p in low for p in phrases):
-            removed += 1
-            if parent is root:
-                root.children = []
-            else:
-                _detach(parent)
+        removed += 1
+        if parent is root:
+            root.children = []
+        else:
+            _detach(parent)
     return removed
 
 
