@@ -248,8 +248,15 @@ def strip_noise(root: Element, selectors) -> int:
             doomed.append(node)
             continue
         stack.extend(reversed(node.children))
+    # Matches never nest (a match's subtree is not searched), so each parent's
+    # children are filtered once for all of its removed children.
+    by_parent = {}
     for node in doomed:
-        _detach(node)
+        by_parent.setdefault(id(node.parent), (node.parent, set()))[1].add(id(node))
+    for parent, gone in by_parent.values():
+        parent.children = [c for c in parent.children if id(c) not in gone]
+    for node in doomed:
+        node.parent = None
     return len(doomed)
 
 
