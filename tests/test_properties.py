@@ -72,3 +72,28 @@ def test_display_dates(spark):
     assert got == ["2024-03-03", "2024-03-03", "2024-03-03", None, None, None, None, None, None]
     custom = [r[0] for r in df.select(parse_display_date("s", ("yyyy-MM-dd", "d MMMM yyyy")).cast("string")).collect()]
     assert custom[0] == "2024-03-03" and custom[7] == "2024-03-03" and custom[4] is None
+
+
+URLS = st.sampled_from(["https://s.example/a", "https://s.example/a#top", "https://s.example/A", "https://s.example/a/",
+                        "https://s.example/b", "https://s.example/b ", "https://s.example/c?x=1"])
+ITEMS = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3), st.integers(0, 5), URLS,
+                           st.sampled_from([" Title ", "Other", "", "Tïtle\n"]),
+                           st.sampled_from(["3 March 2024", "N/A", " 4 May 2024 "])), max_size=25)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(items=ITEMS, known=st.lists(URLS, max_size=4, unique=True))
+def test_merge_is_insert_only_and_idempotent(spark, items, known):
+    from quayside.operators.catalogue import merge_catalogue
+
+    schema = "source_id bigint, page_no int, pos int, url string, title string, last_updated string"
+    unique = {(s, p, q): (s, p, q, u, t, d) for s, p, q, u, t, d in items}
+    item_df = spark.createDataFrame(list(unique.values()), schema)
+    stored = spark.createDataFrame([(u, "stored ", "N/A") for u in known], "url string, title string, last_updated string")
+    once = sorted(tuple(r) for r in merge_catalogue(stored, item_df).collect())
+    again_df = spark.createDataFrame(once, "url string, title string, last_updated string")
+    twice = sorted(tuple(r) for r in merge_catalogue(again_df, item_df).collect())
+    assert once == twice
+    urls = [r[0] for r in once]
+    assert len(urls) == len(set(urls)) == len(set(known) | {i[3] for i in unique.values()})
+    assert {r for r in once if r[0] in known} == {(u, "stored ", "N/A") for u in known}
