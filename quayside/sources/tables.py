@@ -147,7 +147,10 @@ def write_table(df: DataFrame, path: str) -> None:
     ``df`` may be a plan that reads ``path`` itself: it is written in full to
     a staging folder beside the target before the old table is touched. The
     swap renames the old table aside, renames the staging folder in, then
-    removes the renamed-aside copy this call made.
+    removes the renamed-aside copy this call made. Folder renames are atomic
+    on HDFS and local file systems; on object stores, where a rename is a
+    copy, the swap is still ordered (old table moved aside only after the new
+    one is complete) but not atomic.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
