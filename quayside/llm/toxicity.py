@@ -133,10 +133,11 @@ def lexicon() -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(classes)
 
 
-def learned_terms(texts: list[bytes], labels: np.ndarray, least: int = 4, odds: float = 2.5) -> np.ndarray:
+def learned_terms(texts: list[bytes], labels: np.ndarray, odds: float = 2.5) -> np.ndarray:
     """Words and stems that toxic texts use far more often than others.
 
-    An occurrence counts once per preceding word, so copies of one text add nothing.
+    An occurrence counts once per preceding word, so copies of one text add nothing. The
+    surplus must be larger than the largest that chance gives among so many terms.
     """
     words, _ = read_words(texts)
     toxic = labels[words.owners()] == 1
@@ -152,24 +153,28 @@ def learned_terms(texts: list[bytes], labels: np.ndarray, least: int = 4, odds:
         at = np.minimum(np.searchsorted(others, hashes), max(0, len(others) - 1))
         rest = np.where(others[at] == hashes, other_times[at], 0) if len(others) else np.zeros(len(hashes))
         ratio = np.log((times + 0.5) / (n_toxic + 1)) - np.log((rest + 0.5) / (n_rest + 1))
-        chosen.append(hashes[(times >= least) & (ratio >= odds)])
+        share = n_toxic / max(1, n_toxic + n_rest)
+        surplus = times * np.log(times / (times + rest) / share) + rest * np.log(
+            np.maximum(rest, 1) / (times + rest) / max(1e-9, 1 - share))
+        chosen.append(hashes[(surplus >= np.log(len(hashes)) + 2) & (ratio >= odds)])
     return np.unique(np.concatenate(chosen))
 
 
 def clause_features(texts: list[bytes | None], known: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Per text: total weight of its clauses, the largest, and the number of clauses with any."""
+    """Per text: total weight of its clauses, the largest, the number of clauses with any, and its words."""
     words, clauses = read_words(texts)
     kinds = np.zeros(len(clauses), np.int64)
     for found in terms(words):
         at = np.minimum(np.searchsorted(known, found), len(known) - 1)
         kinds = np.maximum(kinds, np.where((known[at] == found) & (kinds == OTHER), classes[at], OTHER))
-    result = np.zeros((len(texts), 3))
+    result = np.zeros((len(texts), 4))
+    result[:, 3] = np.diff(words.starts)
     attacks = np.flatnonzero((kinds == INSULT) | (kinds == THREAT))
     for clause in np.unique(clauses[attacks]):
         start, end = np.searchsorted(clauses, (clause, clause + 1))
         weight = clause_weight(kinds[start:end].tolist())
         row = result[np.searchsorted(words.starts, start, side="right") - 1]
-        row += (weight, 0, 1)
+        row += (weight, 0, 1, 0)
         row[1] = max(row[1], weight)
     return result
 
@@ -188,7 +193,7 @@ def train(sample: DataFrame) -> Model:
     if len(set(labels.tolist())) == 2:
         return Model(hashes, classes, fit(np.log1p(np.concatenate(features)), labels))
     # Without labels, one plain insult is enough.
-    return Model(hashes, classes, Logistic(np.zeros(3), np.ones(3), np.array([6.0, 0, 0, -2.5])))
+    return Model(hashes, classes, Logistic(np.zeros(4), np.ones(4), np.array([6.0, 0, 0, 0, -2.5])))
 
 
 def score_toxicity(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
