@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,8 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""
-        powers, inverse = _powers(len(self.data))
+        # Sizes are rounded up, so that most batches find their powers ready.
+        powers, inverse = _powers(1 << len(self.data).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data + np.uint64(1)) * powers[:len(self.data)], out=total[1:])
         return mixed((total[self.ends] - total[self.begins]) * inverse[self.begins])
@@ -100,14 +102,12 @@ def per_text(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-_known: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
+@lru_cache(maxsize=2)
 def _powers(size: int) -> list[np.ndarray]:
-    """Powers of STEP and BACK, kept for the next batch."""
-    if len(_known[0]) < size:
-        for at, base in enumerate((STEP, BACK)):
-            powers = np.full(size, base, np.uint64)
-            powers[0] = 1
-            _known[at] = np.cumprod(powers)
-    return _known
+    """The first ``size`` powers of STEP and of BACK."""
+    found = []
+    for base in (STEP, BACK):
+        powers = np.full(size, base, np.uint64)
+        powers[0] = 1
+        found.append(np.cumprod(powers))
+    return found

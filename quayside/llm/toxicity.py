@@ -139,11 +139,13 @@ def learned_terms(texts: list[bytes], labels: np.ndarray, odds: float = 2.5) ->
     An occurrence counts once per preceding word, so copies of one text add nothing. The
     surplus must be larger than the largest that chance gives among so many terms.
     """
-    words, _ = read_words(texts)
-    toxic = labels[words.owners()] == 1
-    before = np.roll(words.hashes(), 1)
+    parts = []
+    for start in range(0, len(texts), 500):
+        words, _ = read_words(texts[start:start + 500])
+        parts.append((labels[start:start + 500][words.owners()] == 1, np.roll(words.hashes(), 1), *terms(words)))
+    toxic, before, *kinds = (np.concatenate(part) for part in zip(*parts, strict=True))
     chosen = []
-    for found in terms(words):
+    for found in kinds:
         sides = []
         for side in (toxic, ~toxic):
             use = side & (found != 0)
