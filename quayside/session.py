@@ -8,7 +8,6 @@ folder, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,36 +35,31 @@ def build_session(master: str = "local[*]", app_name: str = "quayside", **conf)
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which all executors can reach.
 
-    Read from the SparkContext or ``spark.checkpoint.dir``. A local-mode
-    session without one gets a fresh temporary folder; a cluster session
-    without one is an error, since a machine-local folder would not survive
-    the loss of an executor.
+    A local-mode session without one gets a temporary folder for as long as it runs; a
+    cluster session without one is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not sc.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        current = tempfile.mkdtemp(prefix="quayside-ckpt-")
-    sc.setCheckpointDir(current)
-    return current
+        named = tempfile.mkdtemp(prefix="quayside-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", named)
+    return named
 
 
 def workspace(spark: SparkSession, name: str = "run") -> str:
-    """A new, unique folder under the checkpoint folder for one run's tables."""
-    base = checkpoint_dir(spark)
-    path = base.rstrip("/") + f"/quayside-{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new folder for one run's tables; Spark creates it with the first table."""
+    return f"{shared_dir(spark).rstrip('/')}/quayside-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
     """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    # Spark puts a new folder inside the given one each time it is set.
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
