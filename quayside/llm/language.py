@@ -114,7 +114,7 @@ def train(docs: DataFrame, rules: LanguageRules = LanguageRules(), *, id_col: st
             for at in range(len(languages)):
                 used = np.flatnonzero(table[at])
                 yield pa.RecordBatch.from_pydict({
-                    "kind": [kind] * len(used), "lang": np.full(len(used), at), "bucket": used, "n": table[at][used]})
+                    "kind": pa.array([kind] * len(used), pa.string()), "lang": np.full(len(used), at), "bucket": used, "n": table[at][used]})
 
     texts = known.select(F.col(id_col).alias("key"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     counted = (texts.where("text is not null").join(F.broadcast(chosen), ["key", "lang"]).select("text", "lang")
@@ -151,8 +151,9 @@ def word_scores(words: Words, model: LanguageModel, bits: int) -> np.ndarray:
 def decode(scores: np.ndarray, starts: np.ndarray, switch: float) -> np.ndarray:
     """The best language of every word of several texts.
 
-    A text needs no decoding if no other language leads its best one by more than a
-    switch costs over any run of words.
+    A text needs no decoding if no other language leads its best one by more than half
+    of what a switch costs over any run of words: a path through k others gains at most k
+    halves and takes at least k - 1 switches.
     """
     total = np.concatenate((np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0)))
     labels = np.repeat((total[starts[1:]] - total[starts[:-1]]).argmax(axis=1), np.diff(starts))
@@ -163,8 +164,8 @@ def decode(scores: np.ndarray, starts: np.ndarray, switch: float) -> np.ndarray:
         lead = column - own
         run = np.cumsum(lead)
         # Each text lies below all sums of the texts before it, so the least sum starts anew.
-        run -= owners * (np.ptp(run) + 1 if len(run) else 0)
-        mixed[owners[run - np.minimum.accumulate(run - lead) > switch]] = True
+        run -= owners * (run.max(initial=0) - run.min(initial=0) + 1)
+        mixed[owners[run - np.minimum.accumulate(run - lead) > switch / 2]] = True
     chosen = np.flatnonzero(mixed)
     if len(chosen):
         for text, path in zip(chosen, viterbi([scores[starts[i]:starts[i + 1]] for i in chosen], switch), strict=True):

@@ -21,6 +21,7 @@ from quayside.llm.batches import find_words, mixed, slices, word_runs
 from quayside.llm.logistic import Logistic, fit
 from quayside.llm.storage import stored
 
+N_FEATURES = 8
 UPPER = np.array([65 <= c <= 90 for c in range(256)])
 DIGIT = np.array([48 <= c <= 57 for c in range(256)])
 SIGN = np.array([33 <= c < 127 and not chr(c).isalnum() and c not in b".,'-\"" for c in range(256)])
@@ -54,7 +55,7 @@ def train(sample: DataFrame) -> Logistic:
 
     rows = (sample.select(F.col("text").cast("binary").alias("text"), F.col("label").cast("int").alias("label"))
             .mapInArrow(read, "x array<double>, label int").toArrow())
-    return fit(np.array(rows.column("x").to_pylist()).reshape(rows.num_rows, -1), rows.column("label").to_numpy())
+    return fit(np.array(rows.column("x").to_pylist()).reshape(rows.num_rows, N_FEATURES), rows.column("label").to_numpy())
 
 
 def with_evidence(docs: DataFrame, model: Logistic, text_col: str = "text") -> DataFrame:
