@@ -36,8 +36,6 @@ HYPOTHESIS_TEMPLATE = "This GOV.UK document relates to {}."
 # everywhere.
 DECISION_DECIMALS = 9
 
-MAX_TAXONOMY_LABELS = 10_000
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -60,10 +58,8 @@ class Taxonomy:
     keywords: tuple
 
     @staticmethod
-    def from_table(taxonomy: DataFrame, max_labels: int = MAX_TAXONOMY_LABELS) -> "Taxonomy":
-        rows = taxonomy.select("label_idx", "label", "keywords").limit(max_labels + 1).collect()
-        if len(rows) > max_labels:
-            raise ValueError(f"taxonomy has more than {max_labels} labels")
+    def from_table(taxonomy: DataFrame) -> "Taxonomy":
+        rows = taxonomy.select("label_idx", "label", "keywords").collect()
         rows = sorted(rows, key=lambda r: r["label_idx"])
         return Taxonomy(
             tuple(int(r["label_idx"]) for r in rows),

@@ -15,8 +15,11 @@ included.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +29,8 @@ from quayside.operators.classify import HYPOTHESIS_TEMPLATE, Taxonomy
 _MODELS: dict = {}
 
 
-def _model(factory):
-    key = id(factory), repr(factory)
+def _model(key: str, factory):
+    """The worker's model, built on first use; the key is the same in every task."""
     if key not in _MODELS:
         _MODELS[key] = factory()
     return _MODELS[key]
@@ -44,6 +47,8 @@ class EntailmentScorer:
                  pairs_per_call: int = 64):
         self.hypotheses = tuple(template.replace("{}", label) for label in taxonomy.labels)
         self.factory = factory
+        # The factory with all its settings identifies the model.
+        self.model_key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
         self.pairs_per_call = pairs_per_call
 
     def prepare(self, text: Column) -> Column:
@@ -51,10 +56,11 @@ class EntailmentScorer:
 
     def logits(self, text: Column) -> Column:
         hypotheses, factory, chunk = self.hypotheses, self.factory, self.pairs_per_call
+        key = self.model_key
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def entail(texts: pd.Series) -> pd.Series:
-            model = _model(factory)
+            model = _model(key, factory)
             keep = [i for i, t in enumerate(texts) if isinstance(t, str)]
             n_labels = len(hypotheses)
             premises = [texts.iloc[i] for i in keep for _ in range(n_labels)]

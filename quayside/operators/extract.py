@@ -26,7 +26,8 @@ def _blocks_udf(rules: PageTextRules, for_summary: bool):
     def page_blocks(html: pd.Series) -> pd.Series:
         return pd.Series([H.page_blocks(h, rules, for_summary) if isinstance(h, str) else None for h in html])
 
-    return page_blocks
+    # Otherwise Spark copies the parse into filters on its result and runs it twice.
+    return page_blocks.asNondeterministic()
 
 
 def page_blocks_column(html: Column | str, rules: PageTextRules = DEFAULT_PAGE_RULES,
@@ -63,20 +64,6 @@ def summary_column(blocks: Column | str, rules: PageTextRules = DEFAULT_PAGE_RUL
     return F.substring(joined, 1, rules.max_chars)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a plain table scan over the cluster before a Python stage when
-    it has fewer splits than the session's parallelism (a file written as a
-    single row group would otherwise leave one task parsing every page).
-
-    Use it on scans only: input that already comes out of a shuffle is spread
-    by that shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def with_page_blocks(pages: DataFrame, html_col: str = "html",
                      rules: PageTextRules = DEFAULT_PAGE_RULES, for_summary: bool = False) -> DataFrame:
     """Adds ``blocks`` and drops the HTML column. With ``for_summary`` only
@@ -129,7 +116,7 @@ def _listing_udf(rules: ListingRules):
         return pd.DataFrame({"titles": titles, "hrefs": hrefs, "urls": urls,
                              "dates": dates, "next_url": nexts})
 
-    return parse_listing
+    return parse_listing.asNondeterministic()
 
 
 def parse_listing_pages(pages: DataFrame, html_col: str = "html",

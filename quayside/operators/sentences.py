@@ -29,18 +29,15 @@ from quayside.functions.text import clip_text, collapse_whitespace, tokens, ustr
 MIN_SENTENCE_CHARS = 25
 # A sentence ends at '.', '!' or '?' followed by white space and an ASCII capital.
 SENTENCE_BOUNDARY = r"[.!?] (?=[A-Z])"
-MAX_STOP_WORDS = 100_000
 DEFAULT_K = 8
 DEFAULT_MAX_CHARS = 1500
 DEFAULT_RELEVANCE_WEIGHT = 0.7
 SCORE_DECIMALS = 9
 
 
-def stop_words_from_table(stop_words: DataFrame, max_words: int = MAX_STOP_WORDS) -> tuple:
-    """The stop-word list of a one-column table, after checking its size."""
-    rows = stop_words.select("word").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"more than {max_words} stop words")
+def stop_words_from_table(stop_words: DataFrame) -> tuple:
+    """The stop words of a one-column table, a fixed list of one language."""
+    rows = stop_words.select("word").distinct().collect()
     return tuple(sorted({r["word"].lower() for r in rows if r["word"] is not None}))
 
 

@@ -143,8 +143,6 @@ def late_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Hosts whose sketch estimate falls below this are recounted exactly.
 EXACT_BELOW = 200
-# Largest list of small hosts that is broadcast for the exact recount.
-MAX_BROADCAST_HOSTS = 100_000
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,15 +155,8 @@ def approx_distinct_urls_per_host(spark: SparkSession, base_dir: str) -> DataFra
     pairs = load(spark, base_dir, "publication_pages").select(url_host("url").alias("host"), "url")
     est = materialize(pairs.groupBy("host").agg(F.approx_count_distinct("url", 0.01).alias("approx")))
     small = est.where(F.col("approx") < EXACT_BELOW).select("host")
-    if small.count() <= MAX_BROADCAST_HOSTS:
-        # A bounded list of hosts filters the pairs where they are read.
-        exact_pairs = pairs.join(F.broadcast(small), "host", "left_semi").distinct()
-        exact = exact_pairs.groupBy("host").agg(F.count(F.lit(1)).alias("exact"))
-    else:
-        # Too many small hosts to broadcast: count every host exactly, spread by
-        # (host, url) first so no host lands whole in one task, then keep the small ones.
-        exact = (pairs.distinct().groupBy("host").agg(F.count(F.lit(1)).alias("exact"))
-                 .join(small, "host", "left_semi"))
+    exact = (pairs.join(small, "host", "left_semi").distinct()
+             .groupBy("host").agg(F.count(F.lit(1)).alias("exact")))
     return est.join(exact, "host", "left").select(
         "host", F.coalesce("exact", "approx").cast("bigint").alias("approx_urls"))
 

@@ -28,7 +28,7 @@ ITEM_COLUMNS = ["source_id", "page_no", "pos", "title", "url", "last_updated"]
 
 def _fetched_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = load(spark, base_dir, "listing_pages").where(fetch_ok())
-    return extract.parse_listing_pages(extract.spread(pages.select("fetch_id", "url", "html")))
+    return extract.parse_listing_pages(pages.select("fetch_id", "url", "html"))
 
 
 def extract_listing_items(spark: SparkSession, base_dir: str) -> DataFrame:

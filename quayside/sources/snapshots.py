@@ -53,21 +53,18 @@ def latest_fetches(
 
     Returns ``url, <id_col>, status, html, error, fetched_at`` plus ``extra``
     columns, and ``ok``. With ``requested`` (a table with a ``url`` column)
-    only those URLs are resolved. The page bodies are joined back on
-    (url, id) after the winners are known, a key without hot values, so the
-    HTML of superseded fetches never enters an aggregate; a small winner set
-    is broadcast by Spark's own size checks.
+    only those URLs are resolved. The winners are found from narrow columns
+    and restrict the rows before copies are dropped, so the HTML of superseded
+    or unrequested fetches is not shuffled while Spark can broadcast the
+    winners; beyond that size the join itself moves the bodies once.
     """
     keys = latest_fetch_keys(fetches, id_col)
     if requested is not None:
         keys = keys.join(requested.select("url").distinct(), "url", "left_semi")
     payload = ["status", "html", "error", *extra]
-    # Copies of one fetch share (url, id); they are collapsed by a grouped
-    # de-duplication that Spark pre-aggregates in each task, so even a fetch
-    # copied into a large share of all rows is not one hot join key. The join
-    # then reuses that partitioning.
-    rows = (fetches.select("url", id_col, *payload).dropDuplicates(["url", id_col])
-            .join(keys, ["url", id_col]))
+    # Copies of one fetch share (url, id).
+    rows = (fetches.select("url", id_col, *payload).join(keys, ["url", id_col])
+            .dropDuplicates(["url", id_col]))
     return rows.select("url", id_col, *payload, "fetched_at").withColumn("ok", fetch_ok())
 
 

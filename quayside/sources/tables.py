@@ -126,6 +126,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     a schema that does not fit) propagates instead of silently producing an
     empty table that a later write would store over the real one.
     """
+    restore_table(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
@@ -141,38 +142,54 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df
 
 
+def move_table(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished table folder; the target must not exist."""
+    fs, to = _fs(spark, target)
+    parent = to.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    # Renaming onto an existing folder would put the source inside it.
+    if fs.exists(to) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source), to):
+        raise IOError(f"could not move {source} to {target}")
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put back the old table if a run stopped between moving it aside and moving the new one in."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or target.getParent() is None or not fs.exists(target.getParent()):
+        return
+    aside = [s for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(f"{target.getName()}.previous-")]
+    if aside:
+        move_table(spark, max(aside, key=lambda s: s.getModificationTime()).getPath().toString(), path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
 
     ``df`` may be a plan that reads ``path`` itself: it is written in full to
-    a staging folder beside the target before the old table is touched. The
-    swap renames the old table aside, renames the staging folder in, then
-    removes the renamed-aside copy this call made. Folder renames are atomic
-    on HDFS and local file systems; on object stores, where a rename is a
-    copy, the swap is still ordered (old table moved aside only after the new
-    one is complete) but not atomic.
+    a staging folder beside the target before the old table is touched. Then
+    the old table is moved aside, the new one moved in, and the old one
+    removed. A run that stops in between leaves the old table aside, from
+    where the next read or write by this module puts it back. One run at a
+    time may replace a table.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
     df.write.mode("errorifexists").parquet(staging)
+    restore_table(spark, path)
+    aside = f"{path.rstrip('/')}.previous-{token}"
     fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    if fs.exists(target):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-{token}")
-        if not fs.rename(target, aside):
-            raise IOError(f"could not move {path} aside")
-        if not fs.rename(staged, target):
-            fs.rename(aside, target)
-            raise IOError(f"could not move {staging} to {path}")
-        fs.delete(aside, True)
-    else:
-        parent = target.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(staged, target):
-            raise IOError(f"could not move {staging} to {path}")
+    if not fs.exists(target):
+        move_table(spark, staging, path)
+        return
+    move_table(spark, path, aside)
+    try:
+        move_table(spark, staging, path)
+    except Exception:
+        restore_table(spark, path)
+        raise
+    fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(aside), True)
 
 
 # CSV options that round-trip every string: header line, RFC 4180 quoting

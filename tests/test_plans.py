@@ -1,7 +1,9 @@
 """Plan shape: one Python stage per parse or model call, none in the decisions,
 and only the needed columns read."""
 
-from quayside.plans import classification, pages
+import pytest
+
+from quayside.plans import classification, listings, pages
 
 
 def physical(df):
@@ -24,3 +26,16 @@ def test_keyword_classification_has_no_python_stage(spark, sf001):
 def test_latest_fetch_keys_read_narrow_columns(spark, sf001):
     plan = physical(pages.summarize_pages(spark, sf001))
     assert "ReadSchema: struct<snap_id:bigint,url:string,fetched_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("job", [pages.page_text_blocks, pages.filter_blocks, pages.dedupe_blocks, listings.extract_listing_items])
+def test_pages_are_parsed_once(spark, sf001, job):
+    assert python_stages(physical(job(spark, sf001))) == 1
+
+
+def test_superseded_pages_are_dropped_before_html_is_shuffled(spark, sf001):
+    plan = physical(pages.summarize_pages(spark, sf001))
+    join = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line and "snap_id" in line)
+    html = [i for i, line in enumerate(plan.splitlines()) if "ReadSchema" in line and "html" in line]
+    between = plan.splitlines()[join:html[0]]
+    assert not any("Exchange hashpartitioning" in line for line in between)
