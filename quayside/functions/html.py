@@ -14,6 +14,7 @@ because unclosed tags nest deeply.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -411,8 +412,15 @@ def _first(root, tag, cls=None):
 
 
 def resolve_href(base: str, href: str | None) -> str:
-    """RFC 3986 resolution of ``href`` against ``base``; a missing href gives ``base``."""
-    return urljoin(base, href)
+    """RFC 3986 resolution of ``href`` against ``base``.
+
+    A missing href gives ``base``, and an absolute one stays as it is written.
+    """
+    if href and re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", href):
+        return href
+    url = urljoin(base, href)
+    # urljoin drops an empty query or fragment.
+    return url + href[-1] if href and href[-1] in "?#" and url[-1:] != href[-1] else url
 
 
 def listing_items(root: Element, rules: ListingRules = ListingRules()):
@@ -444,6 +452,6 @@ def next_link(root: Element, rules: ListingRules = ListingRules()):
     if nav is None:
         return None
     for el in iter_elements(nav):
-        if el.tag == "a" and " ".join(el.classes()) == rules.next_link_class:
+        if el.tag == "a" and el.attrs.get("class") == rules.next_link_class:
             return resolve_href(rules.site_root, el.attrs.get("href"))
     return None

@@ -74,7 +74,7 @@ def update_cache(cache: DataFrame, catalogue: DataFrame, fetches: DataFrame,
         empties = entries.where(F.col("summary") == "").select("url").join(catalogued, "url", "left_semi")
         to_fetch = misses.unionByName(empties)
     fetched = summarize_fetches(to_fetch, fetches, rules).withColumn("_new", F.lit(True))
-    kept = entries.join(fetched.select("url"), "url", "left_anti") if retry_empty else entries
+    kept = entries.join(to_fetch, "url", "left_anti") if retry_empty else entries
     ts = ntz_literal(run_ts)
     old = kept.select("url", "summary", (F.col("last_scraped") if keep_timestamps else ts).alias("last_scraped"))
     new = fetched.select("url", "summary", ts.alias("last_scraped"))
