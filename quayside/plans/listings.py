@@ -1,24 +1,24 @@
 """Jobs over listing pages: items, next links, walks and the catalogue refresh.
 
 Each listing page is parsed once (one Arrow pass yields its items and next
-link). Walks follow next links through the latest fetch of each URL with a
-recursive query over the checkpointed edge table; items of walked pages are
-joined back from the same parsed table.
+link). Walks follow next links through the latest fetch of each URL; items of
+walked pages are joined back from the same parsed table.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import catalogue as cat
 from quayside.operators import extract
-from quayside.operators.crawl import DEFAULT_MAX_PAGES, ListingWalk
+from quayside.operators.crawl import DEFAULT_MAX_PAGES, ListingWalk, walk_live
 from quayside.plans.common import load, reread, working_copy
 from quayside.session import workspace
-from quayside.sources.snapshots import fetch_ok
+from quayside.sources.snapshots import fetch_ok, fetch_requested
 from quayside.sources.tables import CATALOGUE_SCHEMA, export_csv, read_or_empty, write_table
 
 LOG = logging.getLogger(__name__)
@@ -109,19 +109,19 @@ def merge_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.merge_catalogue(load(spark, base_dir, "catalogue"), _items(walk(spark, base_dir)))
 
 
-def refresh_catalogue_at(spark: SparkSession, sources: DataFrame, listing_pages: DataFrame,
-                         catalogue_path: str, errors_path: str,
-                         max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def refresh_catalogue_at(spark: SparkSession, walk_now: Callable[[], ListingWalk], catalogue_path: str,
+                         errors_path: str) -> DataFrame:
     """Walk every listing, add new publications to the catalogue stored at
     ``catalogue_path`` and replace it; error rows go to ``errors_path``.
 
-    A missing catalogue is an empty one; any other read error fails the job
-    before anything is written. The merged table is written to a staging
+    ``walk_now`` walks the listings, over stored fetches (``ListingWalk``) or live
+    (``walk_live``). A missing catalogue is an empty one; any other read error fails
+    the job before a page is requested. The merged table is written to a staging
     folder first and swapped in, so the stored catalogue is never left empty
     or partial.
     """
     existing = read_or_empty(spark, catalogue_path, CATALOGUE_SCHEMA)
-    w = ListingWalk(sources, listing_pages, max_pages=max_pages)
+    w = walk_now()
     write_table(w.errors(), errors_path)
     merged = cat.merge_catalogue(existing, _items(w))
     counts = Observation("catalogue_refresh")
@@ -134,8 +134,24 @@ def refresh_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored catalogue after one refresh run (on a working copy)."""
     path = working_copy(spark, base_dir, "catalogue", "refresh")
     errors = path.rsplit("/", 1)[0] + "/listing_errors.parquet"
-    return refresh_catalogue_at(spark, load(spark, base_dir, "listing_sources"),
-                                load(spark, base_dir, "listing_pages"), path, errors)
+    return refresh_catalogue_at(spark, lambda: walk(spark, base_dir), path, errors)
+
+
+def refresh_catalogue_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored catalogue after a refresh that requests listing pages one after another.
+
+    The stored fetches answer the requests here, without a pause between them; with
+    ``fetch_live`` in their place the same run asks the site itself.
+    """
+    path = working_copy(spark, base_dir, "catalogue", "refresh-live")
+    folder = path.rsplit("/", 1)[0]
+    responses = load(spark, base_dir, "listing_pages")
+
+    def walk_now() -> ListingWalk:
+        return walk_live(load(spark, base_dir, "listing_sources"),
+                         lambda urls: fetch_requested(urls, responses, "fetch_id"), f"{folder}/walk")
+
+    return refresh_catalogue_at(spark, walk_now, path, f"{folder}/listing_errors.parquet")
 
 
 def new_items_per_listing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,7 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Pages can be hundreds of kilobytes: keep Arrow batches of HTML small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    "spark.sql.cteRecursionLevelLimit": "10000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -56,10 +55,11 @@ def workspace(spark: SparkSession, name: str = "run") -> str:
     return f"{shared_dir(spark).rstrip('/')}/quayside-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
-    context = df.sparkSession.sparkContext
-    # Spark puts a new folder inside the given one each time it is set.
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, which would compute an uncached ``df`` twice.
+    """
+    path = workspace(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

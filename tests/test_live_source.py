@@ -69,8 +69,8 @@ def test_live_walk_equals_snapshot_walk(spark, tmp_path):
     latest = {}
     for r in snapshots.orderBy("fetched_at", "fetch_id").collect():
         latest[r["url"]] = (r["status"], r["html"])
-    live = walk_live(sources, DictTransport(latest), str(tmp_path / "walk"),
-                     FetchPolicy(min_interval=0), max_pages=10)
+    live = walk_live(sources, lambda urls: fetch_live(urls, DictTransport(latest), FetchPolicy(min_interval=0)),
+                     str(tmp_path / "walk"), max_pages=10)
     snap = ListingWalk(sources, snapshots, max_pages=10)
 
     def rows(df):
