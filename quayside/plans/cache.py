@@ -42,7 +42,12 @@ def cache_misses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_summaries_from(catalogue: DataFrame, cache: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Catalogue rows with ``summary`` from the cache, else from this run's fetch of each miss."""
+    """Catalogue rows with ``summary`` from the cache, else from this run's fetch of each miss.
+
+    A table without a ``url`` column has nothing to look up and gets '' throughout.
+    """
+    if "url" not in catalogue.columns:
+        return catalogue.withColumn("summary", F.lit(""))
     entries = C.latest_cache_entries(cache)
     fetched = C.summarize_fetches(C.cache_misses(catalogue, entries), fetches)
     return C.attach_entries(catalogue, entries, fetched)

@@ -19,7 +19,7 @@ from quayside.operators import cache as C
 from quayside.operators import classify as K
 from quayside.operators.sentences import with_reduced_text
 from quayside.functions.text import sql_strip
-from quayside.plans.cache import LATEST_CACHE_ENTRIES_SQL, fill_summary_cache_at, model_text
+from quayside.plans.cache import LATEST_CACHE_ENTRIES_SQL, attach_summaries_from, fill_summary_cache_at, model_text
 from quayside.plans.catalogue import clean_and_export_at
 from quayside.plans.common import RUN_TS, load, reread, stop_words, taxonomy, working_copy
 from quayside.session import workspace
@@ -133,6 +133,30 @@ def resume_classify_catalogue(spark: SparkSession, base_dir: str, run_ts: dateti
                                  output, run_ts)
 
 
+def classify_rows(rows: DataFrame, cache: DataFrame, fetches: DataFrame, tax: K.Taxonomy, scorer=None) -> DataFrame:
+    """Classify any table of publications that has URLs, titles or both; nothing is stored.
+
+    Without a ``title`` column every title counts as '', and without a ``url`` column
+    no page text is attached.
+    """
+    title = F.col("title") if "title" in rows.columns else F.lit("")
+    docs = attach_summaries_from(rows, cache, fetches).withColumn("model_text", model_text(title, F.col("summary")))
+    return K.classify(docs, "model_text", tax, scorer=scorer)
+
+
+def classify_uncatalogued_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publications that were fetched but never catalogued, classified by their page text alone."""
+    fetches = load(spark, base_dir, "publication_pages")
+    urls = fetches.select("url").distinct().join(load(spark, base_dir, "catalogue").select("url"), "url", "left_anti")
+    return classify_rows(urls, load(spark, base_dir, "summary_cache"), fetches, taxonomy(spark, base_dir))
+
+
+def classify_title_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue's titles classified as a list without URLs, so without page text."""
+    return classify_rows(load(spark, base_dir, "catalogue").drop("url"), load(spark, base_dir, "summary_cache"),
+                         load(spark, base_dir, "publication_pages"), taxonomy(spark, base_dir))
+
+
 def final_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and share per accepted label, every taxonomy label and 'Unclassified' present."""
     classified = classify_catalogue(spark, base_dir)
