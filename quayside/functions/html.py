@@ -14,10 +14,8 @@ because unclosed tags nest deeply.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from urllib.parse import urljoin
 
 # Elements that never have content (HTML void elements plus obsolete ones).
 VOID_TAGS = frozenset(
@@ -411,20 +409,8 @@ def _first(root, tag, cls=None):
     return None
 
 
-def resolve_href(base: str, href: str | None) -> str:
-    """RFC 3986 resolution of ``href`` against ``base``.
-
-    A missing href gives ``base``, and an absolute one stays as it is written.
-    """
-    if href and re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", href):
-        return href
-    url = urljoin(base, href)
-    # urljoin drops an empty query or fragment.
-    return url + href[-1] if href and href[-1] in "?#" and url[-1:] != href[-1] else url
-
-
 def listing_items(root: Element, rules: ListingRules = ListingRules()):
-    """(title, href, url, last_updated) of each list item that has a title link."""
+    """(title, href, last_updated) of each list item that has a title link."""
     out = []
     for item in iter_elements(root):
         if item.tag != rules.item_tag or rules.item_class not in item.classes():
@@ -435,23 +421,21 @@ def listing_items(root: Element, rules: ListingRules = ListingRules()):
         link = _first(title_div, "a")
         if link is None:
             continue
-        href = link.attrs.get("href")
         date_el = _first(item, rules.date_tag)
         out.append((
             text_content(link).strip(),
-            href,
-            resolve_href(rules.site_root, href),
+            link.attrs.get("href"),
             text_content(date_el).strip() if date_el is not None else "N/A",
         ))
     return out
 
 
 def next_link(root: Element, rules: ListingRules = ListingRules()):
-    """Absolute URL of the pagination 'next' link, or None."""
+    """Link of the pagination 'next' element as written, '' if it has none; None without such an element."""
     nav = _first(root, rules.next_tag, rules.next_class)
     if nav is None:
         return None
     for el in iter_elements(nav):
         if el.tag == "a" and el.attrs.get("class") == rules.next_link_class:
-            return resolve_href(rules.site_root, el.attrs.get("href"))
+            return el.attrs.get("href") or ""
     return None

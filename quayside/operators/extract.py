@@ -91,47 +91,66 @@ def with_summary(pages: DataFrame, html_col: str = "html",
 LISTING_PARSE_TYPE = T.StructType([
     T.StructField("titles", T.ArrayType(T.StringType())),
     T.StructField("hrefs", T.ArrayType(T.StringType())),
-    T.StructField("urls", T.ArrayType(T.StringType())),
     T.StructField("dates", T.ArrayType(T.StringType())),
-    T.StructField("next_url", T.StringType()),
+    T.StructField("next_href", T.StringType()),
 ])
 
 
 def _listing_udf(rules: ListingRules):
     @F.pandas_udf(LISTING_PARSE_TYPE)
     def parse_listing(html: pd.Series) -> pd.DataFrame:
-        titles, hrefs, urls, dates, nexts = [], [], [], [], []
+        titles, hrefs, dates, nexts = [], [], [], []
         for h in html:
             if not isinstance(h, str):
-                titles.append(None), hrefs.append(None), urls.append(None)
-                dates.append(None), nexts.append(None)
+                titles.append(None), hrefs.append(None), dates.append(None), nexts.append(None)
                 continue
             root = H.parse_html(h)
             items = H.listing_items(root, rules)
             titles.append([i[0] for i in items])
             hrefs.append([i[1] for i in items])
-            urls.append([i[2] for i in items])
-            dates.append([i[3] for i in items])
+            dates.append([i[2] for i in items])
             nexts.append(H.next_link(root, rules))
-        return pd.DataFrame({"titles": titles, "hrefs": hrefs, "urls": urls,
-                             "dates": dates, "next_url": nexts})
+        return pd.DataFrame({"titles": titles, "hrefs": hrefs, "dates": dates, "next_href": nexts})
 
     return parse_listing.asNondeterministic()
 
 
+def absolute_url(href: Column, base: str) -> Column:
+    """RFC 3986 resolution of a link against ``base``, a site root without a path.
+
+    ``/a`` and ``../a`` both give ``<base>/a``; ``//host/x`` takes the base's scheme; absolute
+    links stay as they are written; a null or empty link gives ``base`` itself.
+    """
+    path = F.regexp_extract(href, r"^[^?#]*", 0)
+    rest = F.substr(href, F.length(path) + 1)
+
+    def climb(kept: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))))
+                .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+
+    parts = F.aggregate(F.split(F.regexp_replace(path, "^/", ""), "/"), F.expr("cast(array() as array<string>)"), climb)
+    # A path that ends in a dot segment names a folder.
+    parts = F.when(path.rlike(r"(^|/)\.\.?$"), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    return (F.when(href.isNull(), F.lit(base))
+            .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+            .when(href.startswith("//"), F.concat(F.lit(base.partition("//")[0]), href))
+            .when(path == "", F.concat(F.lit(base), rest))
+            .otherwise(F.concat(F.lit(base + "/"), F.array_join(parts, "/"), rest)))
+
+
 def parse_listing_pages(pages: DataFrame, html_col: str = "html",
                         rules: ListingRules = DEFAULT_LISTING_RULES) -> DataFrame:
     """Parse each listing page once: adds ``items`` (array of structs
     ``title, href, url, last_updated`` in page order) and ``next_url``, and
     drops the HTML."""
     parsed = pages.withColumn("_p", _listing_udf(rules)(F.col(html_col))).drop(html_col)
-    items = F.arrays_zip(
-        F.col("_p.titles").alias("title"),
-        F.col("_p.hrefs").alias("href"),
-        F.col("_p.urls").alias("url"),
-        F.col("_p.dates").alias("last_updated"),
-    )
-    return parsed.withColumn("items", items).withColumn("next_url", F.col("_p.next_url")).drop("_p")
+    found = F.arrays_zip(F.col("_p.titles").alias("title"), F.col("_p.hrefs").alias("href"),
+                         F.col("_p.dates").alias("last_updated"))
+    items = F.transform(found, lambda i: F.struct(i["title"].alias("title"), i["href"].alias("href"),
+                                                  absolute_url(i["href"], rules.site_root).alias("url"),
+                                                  i["last_updated"].alias("last_updated")))
+    next_url = F.when(F.col("_p.next_href").isNotNull(), absolute_url(F.col("_p.next_href"), rules.site_root))
+    return parsed.withColumn("items", items).withColumn("next_url", next_url).drop("_p")
 
 
 def explode_items(parsed: DataFrame, keys) -> DataFrame:
@@ -141,25 +160,10 @@ def explode_items(parsed: DataFrame, keys) -> DataFrame:
     )
 
 
-def _resolve_udf(base: str):
-    @F.pandas_udf(T.StringType())
-    def resolve(href: pd.Series) -> pd.Series:
-        return pd.Series([H.resolve_href(base, h if isinstance(h, str) else None) for h in href])
-
-    return resolve
-
-
 def resolve_links(df: DataFrame, href_col: str = "href", out_col: str = "url",
                   base: str = DEFAULT_LISTING_RULES.site_root) -> DataFrame:
-    """Make a link column absolute against ``base`` by RFC 3986 resolution.
-
-    ``/a`` and ``../a`` both give ``<base>/a``; ``//host/x`` takes the base's
-    scheme; absolute links stay; a null link gives ``base`` itself. Resolution
-    runs on distinct links only, then joins back.
-    """
-    distinct = df.select(href_col).distinct()
-    resolved = distinct.withColumn(out_col, _resolve_udf(base)(F.col(href_col)))
-    return df.join(resolved, df[href_col].eqNullSafe(resolved[href_col]), "left").drop(resolved[href_col])
+    """Add ``out_col``, the links of ``href_col`` made absolute by ``absolute_url``."""
+    return df.withColumn(out_col, absolute_url(F.col(href_col), base))
 
 
 # Per-page reports of the individual cleaning steps --------------------------

@@ -3,6 +3,7 @@
 import pytest
 
 from quayside.functions import html as H
+from quayside.operators.extract import parse_listing_pages, resolve_links
 
 ROOT = "https://example.org"
 
@@ -61,32 +62,41 @@ def title(a: str) -> str:
 
 def test_listing_item_fields():
     items, _ = listing(item(title('<a href="/a"> Fees </a>') + "<time datetime='x'>3 March 2024</time>"))
-    assert items == [("Fees", "/a", "https://example.org/a", "3 March 2024")]
+    assert items == [("Fees", "/a", "3 March 2024")]
 
 
 def test_listing_item_without_time_or_link():
     html = (item(title('<a href="/a">A</a>')) + item(title("no link")) + item('<a href="/c">C</a>'))
     items, _ = listing(html)
-    assert items == [("A", "/a", "https://example.org/a", "N/A")]
+    assert items == [("A", "/a", "N/A")]
 
 
-@pytest.mark.parametrize("href,url", [
-    ("../a", "https://example.org/a"),
-    ("//cdn.example.org/x", "https://cdn.example.org/x"),
-    (None, "https://example.org"),
-    ("/p?x=1&amp;y=2#top", "https://example.org/p?x=1&y=2#top"),
-])
-def test_links_resolve_against_site_root(href, url):
-    a = f'<a href="{href}">T</a>' if href is not None else "<a>T</a>"
-    items, _ = listing(item(title(a)))
-    assert items[0][2] == url
+def test_links_resolve_against_site_root(spark):
+    cases = {
+        "../a": f"{ROOT}/a", "/a": f"{ROOT}/a", "a/b": f"{ROOT}/a/b", "//cdn.example.org/x": "https://cdn.example.org/x", None: ROOT, "": ROOT,
+        "/p?x=1&y=2#top": f"{ROOT}/p?x=1&y=2#top", "?page=2": f"{ROOT}?page=2", "#top": f"{ROOT}#top", "/a?": f"{ROOT}/a?", "b#": f"{ROOT}/b#",
+        "HTTPS://Host.example/a/../b": "HTTPS://Host.example/a/../b", "mailto:a@b.example": "mailto:a@b.example",
+        "/a/b/../c/./d": f"{ROOT}/a/c/d", "/a/b/..": f"{ROOT}/a/", "/a/.": f"{ROOT}/a/", "/..": f"{ROOT}/", "/": f"{ROOT}/", "/a/": f"{ROOT}/a/",
+        "a?b=../c": f"{ROOT}/a?b=../c", "/a//b": f"{ROOT}/a//b", "../../é x": f"{ROOT}/é x",
+    }
+    links = resolve_links(spark.createDataFrame([(h,) for h in cases], "href string"), base=ROOT)
+    assert {r["href"]: r["url"] for r in links.collect()} == cases
+
+
+def test_next_link_and_items_of_a_page(spark):
+    html = (item(title('<a href="/p?x=1&amp;y=2#top">T</a>')) + item(title("<a>U</a>")) + '<div class="govuk-pagination__next">'
+            '<a class="govuk-link govuk-pagination__link">n</a></div>')
+    pages = spark.createDataFrame([(1, html), (2, "<p>none</p>"), (3, None)], "id int, html string")
+    rows = parse_listing_pages(pages, rules=H.ListingRules(site_root=ROOT)).orderBy("id").collect()
+    assert [tuple(i) for i in rows[0]["items"]] == [("T", "/p?x=1&y=2#top", f"{ROOT}/p?x=1&y=2#top", "N/A"), ("U", None, ROOT, "N/A")]
+    assert [r["next_url"] for r in rows] == [ROOT, None, None] and rows[1]["items"] == []
 
 
 def test_next_link_needs_exact_class():
     nav = ('<div class="govuk-pagination__next x">'
            '<a class="govuk-link govuk-pagination__link extra" href="/p3">n</a>'
            '<a class="govuk-link govuk-pagination__link" href="/p2">n</a></div>')
-    assert listing(nav)[1] == "https://example.org/p2"
+    assert listing(nav)[1] == "/p2"
     only_extra = ('<div class="govuk-pagination__next">'
                   '<a class="govuk-link govuk-pagination__link extra" href="/p3">n</a></div>')
     assert listing(only_extra)[1] is None
