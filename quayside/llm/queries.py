@@ -48,7 +48,9 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether it reads like documents labelled as good."""
     docs = table(spark, base_dir, "documents")
-    trusted = labelled_sample(docs, table(spark, base_dir, "labels"), "quality", PER_CLASS).where("label = 1")
+    good = table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
+    # All of them count, so that rare languages and topics are in the target too.
+    trusted = docs.join(good, "doc_id", "left_semi")
     return target_likelihood.score_documents(docs, trusted)
 
 

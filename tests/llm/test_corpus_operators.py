@@ -87,6 +87,14 @@ def test_target_likelihood_prefers_the_target(spark):
     assert found[-1]["base_failed"] and found[-2]["n_words"] == 0 and found[0]["word_chars"] == len(good[0].replace(" ", ""))
 
 
+def test_every_good_label_counts_for_the_target(spark, tmp_path):
+    corpus = spark.range(5000).selectExpr("id as doc_id", "concat_ws(' ', 'text', 'number', id) as text")
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus.selectExpr("doc_id", "1 as quality").write.parquet(str(tmp_path / "labels.parquet"))
+    # The target is the whole corpus, so no word is more likely in one than in the other.
+    assert queries.target_likeness(spark, str(tmp_path)).where("abs(log_ratio) > 1e-9").count() == 0
+
+
 def test_benchmark_passages_are_found_and_cut(spark, monkeypatch):
     item = " ".join(WORDS[:14])
     corpus = docs(spark, f"Before, {item.upper()}! After.", " ".join(WORDS[:9]), f"x {' '.join(WORDS[20:23])} y", None)
