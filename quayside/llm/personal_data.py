@@ -4,7 +4,7 @@ Patterns propose spans. Labelers then vote on each span: a strict format, a gaze
 known prefixes, cue words in front of it, and the look of its characters. Expectation-
 maximisation over the counted vote patterns estimates how reliable each labeler is, and
 the spans' probabilities train a final classifier on their features. Spans that meet
-the base rules of a kind are always kept; the classifier decides on the others.
+the base rules of a kind and JSON web tokens are always kept; the classifier decides on the others.
 """
 
 from __future__ import annotations
@@ -29,19 +29,23 @@ BASE = {
 #: Texts without this can't hold a match.
 NEEDED = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": "\\+[0-9]", "secret": "[0-9]"}
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: A JSON web token: a header and two parts, or four where it is encrypted, the first of them at times empty.
+WEB_TOKEN = (r"eyJ[A-Za-z0-9_-]{10,}+\.(?:[A-Za-z0-9_-]*+(?:\.[A-Za-z0-9_-]++){3}|"
+             r"[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)")
 #: Further proposals: numbers next to other digits, which the base patterns take for one
 #: longer number, and keys or passwords.
 MORE = {
     "card": r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])",
-    "secret": r"(?<![A-Za-z0-9_/+@.-])(?=[A-Za-z_/+-]{0,64}+[0-9])(?=[0-9_/+-]{0,64}+[A-Za-z])"
+    "secret": rf"(?<![A-Za-z0-9_-]){WEB_TOKEN}|"
+              r"(?<![A-Za-z0-9_/+@.-])(?=[A-Za-z_/+-]{0,64}+[0-9])(?=[0-9_/+-]{0,64}+[A-Za-z])"
               r"[A-Za-z0-9_/+-]{12,}+(?![@.][A-Za-z0-9])",
 }
 #: Labelers that look at the span itself: a format that hardly anything else has.
 STRICT = {
     "email": r"^[A-Za-z0-9][^@]*@.*\.[A-Za-z]{2,}$", "ip": rf"^[1-9].*$", "card": r"^[0-9]{16}$|^[0-9]{4}([ -][0-9]{4}){3}$",
     "phone": r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}$",
-    "secret": r"^(AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|[A-Za-z]{2,4}_[0-9A-Za-z_]{16,})$",
+    "secret": rf"^(AKIA[0-9A-Z]{{16}}|[0-9a-f]{{16,}}|[A-Za-z]{{2,4}}_[0-9A-Za-z_]{{16,}}|{WEB_TOKEN})$",
 }
 #: Gazetteer: first characters of card networks, country codes, mail domains and vendors' keys.
 KNOWN = {
@@ -192,7 +196,8 @@ def train(proposed: DataFrame) -> Callable[[Column], Column]:
                        for x in (F.lit(key), F.lit(math.log(yes / private) - math.log(no / rest)))]
             if weights:
                 total = total + F.coalesce(F.element_at(F.create_map(*weights), value), F.lit(0.0))
-        return total
+        # The format of a web token leaves no doubt, whatever stands in front of it.
+        return F.when(span["match"].rlike(f"^{WEB_TOKEN}$"), math.inf).otherwise(total)
     return odds
 
 

@@ -39,9 +39,21 @@ def test_personal_data_by_the_base_rules(spark):
     assert masked[6]["text"] is None and masked[0]["spans"] == "own"
 
 
+def test_json_web_tokens_are_masked_whole(spark):
+    # Made up for the test: no key has signed or encrypted these.
+    head, part = "eyJhbGciOiJIUzI1NiJ9", "c2FtcGxl-X3RleHQ0Nw"
+    signed, encrypted = f"{head}.eyJzdWIiOiI0MiJ9.{part}", f"{head}..{part}.{part}.{part}"
+    texts = [f"Bearer {signed}.", f"see /reset/{signed} now", f"token={encrypted} ok", f"{head}.{part} is no token",
+             # With these the classifier learns that personal data has a cue word in front of it.
+             *[f"mail a{i}@b.example.com" for i in range(300)], *[f"of part-number-{i}x" for i in range(300)]]
+    masked = personal_data.mask_personal_data(docs(spark, *texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in masked[:3]] == ["Bearer [SECRET].", "see /reset/[SECRET] now", "token=[SECRET] ok"]
+    assert masked[3]["text"] == texts[3]
+
+
 def test_long_texts_do_not_overflow_the_patterns(spark):
-    texts = ["1 " * 40_000, "a@" + "b." * 40_000, "x" * 200_000, "+" + "1 " * 40_000]
-    assert personal_data.find_personal_data(docs(spark, *texts)).count() == 4
+    texts = ["1 " * 40_000, "a@" + "b." * 40_000, "x" * 200_000, "+" + "1 " * 40_000, "1 " + "eyJ" * 70_000 + ".a" * 40_000]
+    assert personal_data.find_personal_data(docs(spark, *texts)).count() == 5
 
 
 def test_labelers_that_agree_are_found_reliable():
