@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import Words, find_words, mixed, slices
 from quayside.llm.decontamination import FOLD, WORD
 from quayside.llm.logistic import Logistic, fit
+from quayside.llm.storage import stored
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, TAKEN_BACK = range(7)
 LEXICON = {
@@ -133,33 +134,37 @@ def lexicon() -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(classes)
 
 
-def learned_terms(texts: list[bytes], labels: np.ndarray, odds: float = 2.5) -> np.ndarray:
+def learned_terms(sample: DataFrame, odds: float = 2.5) -> np.ndarray:
     """Words and stems that toxic texts use far more often than others.
 
     An occurrence counts once per preceding word, so copies of one text add nothing. The
     surplus must be larger than the largest that chance gives among so many terms.
     """
-    parts = []
-    for start in range(0, len(texts), 500):
-        words, _ = read_words(texts[start:start + 500])
-        parts.append((labels[start:start + 500][words.owners()] == 1, np.roll(words.hashes(), 1), *terms(words)))
-    toxic, before, *kinds = (np.concatenate(part) for part in zip(*parts, strict=True))
-    chosen = []
-    for found in kinds:
-        sides = []
-        for side in (toxic, ~toxic):
-            use = side & (found != 0)
-            pairs = np.unique(np.stack((found[use], before[use] >> np.uint64(8)), axis=1), axis=0)[:, 0]
-            sides.append((np.unique(pairs, return_counts=True), len(pairs)))
-        ((hashes, times), n_toxic), ((others, other_times), n_rest) = sides
-        at = np.minimum(np.searchsorted(others, hashes), max(0, len(others) - 1))
-        rest = np.where(others[at] == hashes, other_times[at], 0) if len(others) else np.zeros(len(hashes))
-        ratio = np.log((times + 0.5) / (n_toxic + 1)) - np.log((rest + 0.5) / (n_rest + 1))
-        share = n_toxic / max(1, n_toxic + n_rest)
-        surplus = times * np.log(times / (times + rest) / share) + rest * np.log(
-            np.maximum(rest, 1) / (times + rest) / max(1e-9, 1 - share))
-        chosen.append(hashes[(surplus >= np.log(len(hashes)) + 2) & (ratio >= odds)])
-    return np.unique(np.concatenate(chosen))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, _ = read_words(batch.column("text").to_pylist())
+            toxic = batch.column("label").to_numpy()[words.owners()] == 1
+            before = np.roll(words.hashes(), 1)
+            before[words.starts[:-1][np.diff(words.starts) > 0]] = 0
+            for kind, found in enumerate(terms(words)):
+                use = found != 0
+                yield pa.RecordBatch.from_pydict({
+                    "kind": np.full(use.sum(), kind, np.int32), "term": found[use].view(np.int64),
+                    "before": before[use].view(np.int64), "toxic": toxic[use]})
+
+    pairs = sample.mapInArrow(read, "kind int, term long, before long, toxic boolean").distinct()
+    counted = stored(pairs.groupBy("kind", "term").agg(
+        F.count_if("toxic").alias("times"), F.count_if(~F.col("toxic")).alias("rest")), "terms")
+    totals = counted.groupBy("kind").agg(
+        F.sum("times").alias("n_toxic"), F.sum("rest").alias("n_rest"), F.count_if(F.col("times") > 0).alias("n_terms"))
+    times, rest, n_toxic, n_rest = map(F.col, ("times", "rest", "n_toxic", "n_rest"))
+    ratio = F.log((times + 0.5) / (n_toxic + 1)) - F.log((rest + 0.5) / (n_rest + 1))
+    share = n_toxic / (n_toxic + n_rest)
+    surplus = times * F.log(times / (times + rest) / share) + rest * F.log(
+        F.greatest(rest, F.lit(1)) / (times + rest) / F.greatest(F.lit(1e-9), 1 - share))
+    chosen = (counted.where("times > 0").join(totals, "kind")
+              .where((surplus >= F.log("n_terms") + 2) & (ratio >= odds)).select("term").distinct().collect())
+    return np.array([row["term"] for row in chosen], np.int64).view(np.uint64)
 
 
 def clause_features(texts: list[bytes | None], known: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -182,18 +187,26 @@ def clause_features(texts: list[bytes | None], known: np.ndarray, classes: np.nd
 
 
 def train(sample: DataFrame) -> Model:
-    """Fit lexicon and regression on a bounded sample with ``text`` and ``label`` (1: toxic)."""
-    rows = sample.select(F.col("text").cast("binary").alias("text"), "label").toArrow()
-    texts, labels = rows.column("text").to_pylist(), rows.column("label").to_numpy().astype(np.int64)
+    """Fit lexicon and regression on a bounded sample with ``text`` and ``label`` (1: toxic).
+
+    Only the learned terms and four numbers a text leave the tasks, however long the texts are.
+    """
+    rows = stored(sample.select(F.col("text").cast("binary").alias("text"), F.col("label").cast("int").alias("label")), "sample")
     hashes, classes = lexicon()
-    if len(set(labels.tolist())) == 2:
-        new = np.setdiff1d(learned_terms(texts, labels), hashes)
-        hashes, classes = np.concatenate((hashes, new)), np.concatenate((classes, np.full(len(new), INSULT)))
+    new = np.setdiff1d(learned_terms(rows), hashes)
+    hashes, classes = np.concatenate((hashes, new)), np.concatenate((classes, np.full(len(new), INSULT)))
     order = np.argsort(hashes)
     hashes, classes = hashes[order], classes[order]
-    features = [clause_features(texts[i:i + 500], hashes, classes) for i in range(0, len(texts), 500)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = clause_features(batch.column("text").to_pylist(), hashes, classes)
+            yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.float64())), batch.column("label")], ["x", "label"])
+
+    features = rows.mapInArrow(read, "x array<double>, label int").toArrow()
+    labels = features.column("label").to_numpy()
     if len(set(labels.tolist())) == 2:
-        return Model(hashes, classes, fit(np.log1p(np.concatenate(features)), labels))
+        return Model(hashes, classes, fit(np.log1p(np.array(features.column("x").to_pylist())), labels))
     # Without labels, one plain insult is enough.
     return Model(hashes, classes, Logistic(np.zeros(4), np.ones(4), np.array([6.0, 0, 0, 0, -2.5])))
 

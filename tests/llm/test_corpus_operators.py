@@ -68,6 +68,18 @@ def test_toxicity_learns_stems(spark):
     assert scored[0] > 0.7 > 0.3 > scored[1] and 0 <= scored[2] == scored[3] < 0.3
 
 
+def test_toxicity_learns_without_collecting_texts(spark, monkeypatch):
+    sample = spark.createDataFrame([(f"{WORDS[i]} zorbl {WORDS[i + 1]}" if i % 2 else WORDS[i], i % 2) for i in range(300)], "text string, label int")
+    collected = []
+    for name in ("collect", "toArrow", "toPandas"):
+        def noted(df, read=getattr(type(sample), name)):
+            collected.extend(df.columns)
+            return read(df)
+        monkeypatch.setattr(type(sample), name, noted)
+    toxicity.train(sample)
+    assert collected and "text" not in collected
+
+
 def test_languages_and_their_spans(spark):
     english, french = "the house and the garden of this town", "la maison et le jardin de cette ville"
     known = spark.createDataFrame([(i, t, lang) for i in range(10) for t, lang in ((english, "en"), (french, "fr"))], "doc_id long, text string, lang string")
