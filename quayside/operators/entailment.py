@@ -25,15 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.operators.classify import HYPOTHESIS_TEMPLATE, Taxonomy
-
-_MODELS: dict = {}
-
-
-def _model(key: str, factory):
-    """The worker's model, built on first use; the key is the same in every task."""
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+from quayside.workers import once_per_worker
 
 
 class EntailmentScorer:
@@ -60,7 +52,7 @@ class EntailmentScorer:
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def entail(texts: pd.Series) -> pd.Series:
-            model = _model(key, factory)
+            model = once_per_worker(key, factory)
             keep = [i for i, t in enumerate(texts) if isinstance(t, str)]
             n_labels = len(hypotheses)
             premises = [texts.iloc[i] for i in keep for _ in range(n_labels)]
