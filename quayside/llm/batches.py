@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quayside.workers import once_per_worker
+
 #: An odd multiplier and its inverse modulo 2**64.
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 1 << 64)
+#: Powers of both that a worker keeps, enough for the usual slice.
+KEPT = 1 << 21
 #: Bytes that are not ASCII white space.
 NOT_SPACE = np.array([c not in b" \t\n\x0b\x0c\r" for c in range(256)])
 
@@ -36,8 +39,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""
-        # Sizes are rounded up, so that most batches find their powers ready.
-        powers, inverse = _powers(1 << len(self.data).bit_length())
+        powers, inverse = _powers(len(self.data))
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((self.data + np.uint64(1)) * powers[:len(self.data)], out=total[1:])
         return mixed((total[self.ends] - total[self.begins]) * inverse[self.begins])
@@ -102,9 +104,13 @@ def per_text(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> list[np.ndarray]:
-    """The first ``size`` powers of STEP and of BACK."""
+    """At least the first ``size`` powers of STEP and of BACK."""
+    # Longer ones, for single long texts, are not worth keeping.
+    return once_per_worker("powers", lambda: _count_powers(KEPT)) if size <= KEPT else _count_powers(size)
+
+
+def _count_powers(size: int) -> list[np.ndarray]:
     found = []
     for base in (STEP, BACK):
         powers = np.full(size, base, np.uint64)

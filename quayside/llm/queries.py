@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import (
     decontamination, language, mixing, near_duplicates, page_archive, personal_data, site_quality, target_likelihood,
-    token_counts, toxicity)
+    token_counts, token_files, toxicity)
 from quayside.llm.storage import labelled_sample
 from quayside.session import workspace
 
@@ -119,3 +119,11 @@ def token_counts_after_cleaning(spark: SparkSession, base_dir: str) -> DataFrame
     """Tokens of every document before and after its repeated lines are removed."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_counts.count_tokens(table(spark, base_dir, "documents"), token_counts.repeated_lines, ranks, PIECES)
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to packed files, and check what the files give back."""
+    path = workspace(spark, "token-ids")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(table(spark, base_dir, "documents"), path, tokenizer)
+    return token_files.digests(token_files.read_index(spark, path), path)

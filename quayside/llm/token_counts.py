@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import slices
+from quayside.workers import once_per_worker
 
 #: Pieces per leaf of a new tree.
 LEAF = 32
@@ -59,15 +60,10 @@ class Tokenizer:
         return total
 
 
-_tokenizers: dict[str, Tokenizer] = {}
-
-
 def tokenizer(ranks: bytes, pattern: str) -> Tokenizer:
     """The worker's tokenizer for these ranks, built once."""
     key = hashlib.sha256(ranks + pattern.encode()).hexdigest()
-    if key not in _tokenizers:
-        _tokenizers[key] = Tokenizer(ranks, pattern)
-    return _tokenizers[key]
+    return once_per_worker(key, lambda: Tokenizer(ranks, pattern))
 
 
 class TokenTree:
