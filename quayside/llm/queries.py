@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm import (
-    decontamination, language, mixing, near_duplicates, page_archive, personal_data, site_quality, target_likelihood,
-    token_counts, token_files, toxicity)
+    decontamination, language, mixing, near_duplicates, page_archive, personal_data, phrases, site_quality,
+    target_likelihood, token_counts, token_files, toxicity, whitening)
 from quayside.llm.storage import labelled_sample
 from quayside.session import workspace
 
@@ -127,3 +127,14 @@ def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(table(spark, base_dir, "documents"), path, tokenizer)
     return token_files.digests(token_files.read_index(spark, path), path)
+
+
+def telling_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = phrases.top_phrases(table(spark, base_dir, "documents"), group=F.coalesce("lang", F.lit("und")))
+    return found.withColumnRenamed("name", "lang")
+
+
+def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leading whitened components of all embeddings."""
+    return whitening.whitened_embeddings(table(spark, base_dir, "embeddings"))
