@@ -14,6 +14,7 @@ phrases that are left by their words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,6 +57,14 @@ class Bitmaps:
         self.shift = np.uint64(64 - rules.bitmap_bits)
         self.rows = np.zeros((rules.longest, 1 << rules.bitmap_bits - 3), np.uint8) if rows is None else rows
 
+    def __getstate__(self) -> tuple:
+        """What tasks are sent: mostly empty bitmaps are small once compressed."""
+        return self.shift, self.rows.shape, zlib.compress(self.rows.tobytes(), 1)
+
+    def __setstate__(self, state: tuple) -> None:
+        self.shift, shape, rows = state
+        self.rows = np.frombuffer(zlib.decompress(rows), np.uint8).reshape(shape)
+
     def has(self, length: int, keys: np.ndarray) -> np.ndarray:
         bits = keys >> self.shift
         return (self.rows[length - 1][bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
