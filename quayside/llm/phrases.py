@@ -34,7 +34,7 @@ INSIDE = ~ENDS & np.array([c not in b" \t" for c in range(256)])
 #: Bits of one row of a bitmap, as Spark's bitmap functions have them.
 BITMAP_BITS = 32768
 #: Text that a task works on at once, in bytes.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -184,6 +184,7 @@ def phrase_counts(texts: DataFrame, frequent: Bitmaps, rules: PhraseRules) -> Da
 
 def score_phrases(counts: DataFrame, rules: PhraseRules) -> DataFrame:
     """(name, phrase, a, l, r, n, score) of the phrases that no longer one replaces."""
+    counts = counts.withColumn("name", F.struct("name"))  # so that joins find a group without a name
     known = counts.where("length > 0").select("name", F.col("phrase").alias("part"), F.col("n").alias("times"))
     phrases = counts.where("length > 1").select("name", "length", "phrase", F.split("phrase", " ").alias("words"), F.col("n").alias("a"))
 
@@ -205,7 +206,7 @@ def score_phrases(counts: DataFrame, rules: PhraseRules) -> DataFrame:
     total = counts.where("length = 0").select("name", "n")
     replaced = F.lit(100).cast("decimal(20,0)") * F.col("longer") >= F.lit(rules.within) * F.col("a").cast("decimal(20,0)")
     return (best.join(held, ["name", "phrase"], "left").where(~F.coalesce(replaced, F.lit(False)))
-            .join(total, "name").select("name", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+            .join(total, "name").select("name.name", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
 def top_phrases(docs: DataFrame, *, group: Column, most: int = 2000, rules: PhraseRules = PhraseRules(),

@@ -49,8 +49,9 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether it reads like documents labelled as good."""
     docs = table(spark, base_dir, "documents")
     good = table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
-    # All of them count, so that rare languages and topics are in the target too.
-    trusted = docs.join(good, "doc_id", "left_semi")
+    # All of them count, so that rare languages and topics are in the target too. The ids grow
+    # with the corpus, so they are never broadcast.
+    trusted = docs.join(good.hint("merge"), "doc_id", "left_semi")
     return target_likelihood.score_documents(docs, trusted)
 
 

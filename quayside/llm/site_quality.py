@@ -1,15 +1,16 @@
 """Judge document quality from the text and from the site that it comes from.
 
 A classifier on text statistics gives each document its own evidence. Hierarchical
-empirical Bayes then estimates how many good documents each host and each path below it
-has: sites with little text are drawn towards their host, and hosts towards the whole
-corpus, as strongly as the spread between them suggests. A path's estimate replaces the
-overall share of good documents as the prior of its documents.
+empirical Bayes then draws each level towards the one above it: hosts towards the whole
+corpus, paths towards their host, and documents towards the other documents of their path.
+How strongly follows from the spread at that level beyond what chance explains, so sites with
+few documents say little, and a document alone on its site is drawn towards the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,46 +73,61 @@ def with_evidence(docs: DataFrame, model: Logistic, text_col: str = "text") -> D
     return rows.mapInArrow(judge, T.StructType([*rows.schema, T.StructField("own", T.DoubleType())]))
 
 
-def shrunk(groups: DataFrame, parent: Column) -> Column:
-    """Good share of each group, drawn towards ``parent``.
+class Shrinkage(NamedTuple):
+    """The corpus' share of good documents, and how strongly each level is drawn towards the one above.
 
-    The weight of the parent, in documents, follows from how far the groups' shares lie
-    apart beyond what chance explains (the method of moments).
+    ``host`` and ``path`` are in documents, ``document`` is a share of the score.
     """
+
+    overall: float
+    host: float
+    path: float
+    document: float
+
+
+def shrunk(good: Column, n: Column, parent: Column, weight: float) -> Column:
+    """Share of good documents in a group, with ``weight`` further documents that are like the parent."""
+    return (good + F.lit(weight) * parent) / (n + F.lit(weight))
+
+
+def parent_weight(groups: DataFrame, parent: Column) -> float:
+    """How many documents the parent is worth, from how far the groups lie apart (the method of moments)."""
     row = groups.agg(
         F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - parent, 2)).alias("spread"),
         F.sum(parent * (1 - parent)).alias("chance"), F.sum(parent * (1 - parent) * F.col("n")).alias("most")).first()
     beyond = (row["spread"] or 0.0) - (row["chance"] or 0.0)
     room = (row["most"] or 0.0) - (row["chance"] or 0.0)
     share = min(1.0, max(1e-4, beyond / room)) if room > 0 else 1e-4
-    weight = max(1.0, 1 / share - 1)
-    return (F.col("good") + F.lit(weight) * parent) / (F.col("n") + F.lit(weight))
-
-
-def path_priors(judged: DataFrame) -> tuple[DataFrame, float]:
-    """Good share of every (host, path) of documents with a probability ``p``, and of all of them."""
-    paths = stored(judged.groupBy("host", "path").agg(F.count("p").alias("n"), F.sum("p").alias("good")).where("n > 0"), "paths")
-    hosts = stored(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "hosts")
-    total = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
-    overall = min(0.999, max(0.001, total if total is not None else 0.5))
-    known = hosts.select(F.col("host").alias("h"), shrunk(hosts, F.lit(overall)).alias("host_share"))
-    joined = stored(paths.join(known, F.col("host").eqNullSafe(F.col("h"))).drop("h"), "path-shares")
-    return joined.select(F.col("host").alias("h"), F.col("path").alias("q"), "host_share",
-                         shrunk(joined, F.col("host_share")).alias("path_share")), overall
+    return max(1.0, 1 / share - 1)
 
 
-def _odds(share: Column) -> Column:
-    held = F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), share))
-    return F.log(held / (1 - held))
+def site_counts(judged: DataFrame) -> tuple[DataFrame, Shrinkage]:
+    """Documents and good ones of every (host, path) and its host, from rows with a probability ``p``."""
+    paths = stored(judged.groupBy("host", "path").agg(F.count("p").alias("n"), F.sum("p").alias("good"), F.sum(F.col("p") * F.col("p"))
+                                                      .alias("squares")).where("n > 0"), "paths")
+    hosts = stored(paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")), "hosts")
+    n, good, squares = (x or 0.0 for x in paths.agg(F.sum("n"), F.sum("good"), F.sum("squares")).first())
+    overall = good / n if n else 0.5
+    host = parent_weight(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good")), F.lit(overall))
+    known = hosts.withColumnRenamed("host", "h")
+    joined = stored(paths.join(known, F.col("host").eqNullSafe(F.col("h"))).drop("h", "squares"), "path-counts")
+    path = parent_weight(joined, shrunk(F.col("host_good"), F.col("host_n"), F.lit(overall), host))
+    # A probability p leaves the variance p * (1 - p) open; the text tells the rest of it.
+    variance = n * overall * (1 - overall)
+    return joined, Shrinkage(overall, host, path, (good - squares) / variance if variance > 0 else 0.0)
 
 
 def _decided(judged: DataFrame, threshold: float) -> DataFrame:
     """Add ``host_share``, ``path_share``, ``score`` and ``kept`` to rows with host, path and own."""
     chance = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("own")))
-    priors, overall = path_priors(judged.select("host", "path", chance.alias("p")))
-    joined = judged.join(priors, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q")), "left").drop("h", "q")
-    odds = F.col("own") + _odds(F.col("path_share")) - _odds(F.lit(overall))
-    score = F.coalesce(F.lit(1.0) / (F.lit(1.0) + F.exp(-odds)), F.lit(0.0))
+    counts, by = site_counts(judged.select("host", "path", chance.alias("p")))
+    counts = counts.withColumnsRenamed({"host": "h", "path": "q"})
+    joined = judged.join(counts, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q")), "left")
+    # A document is no evidence for itself.
+    p, one = F.coalesce(chance, F.lit(0.0)), F.col("own").isNotNull().cast("int")
+    joined = joined.withColumn("host_share", shrunk(F.col("host_good") - p, F.col("host_n") - one, F.lit(by.overall), by.host))
+    joined = joined.withColumn("path_share", shrunk(F.col("good") - p, F.col("n") - one, F.col("host_share"), by.path))
+    score = F.coalesce((1 - by.document) * chance + by.document * F.col("path_share"), F.lit(0.0))
     return joined.withColumn("score", score).withColumn("kept", F.col("score") >= threshold)
 
 
@@ -119,8 +135,9 @@ def judge_quality(docs: DataFrame, model: Logistic, *, host: Column, path: Colum
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Quality of every document: (doc_id, text_score, host_share, path_share, score, kept).
 
-    ``host`` and ``path`` say where a document is from; null is a site of its own. A
-    text without words has score 0 and is not kept, nor does it count for its site.
+    ``host`` and ``path`` say where a document is from; null is a site of its own. The shares are
+    those of good documents among the others of its host and path. A text without words has
+    score 0 and is not kept, nor does it count for its site.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), path.alias("path"), F.col(text_col).alias("text"))
     judged = stored(with_evidence(rows, model).select("row.*", "own"), "evidence")

@@ -87,7 +87,7 @@ def test_languages_and_their_spans(spark):
     model = language.train(known)
     texts = [english, french, f"{english} {french}", "123 --", None, "漢"]
     found = {r["doc_id"]: r for r in language.predict(docs(spark, *texts), model).collect()}
-    assert [found[i]["lang_pred"] for i in range(5)] == ["en", "fr", found[2]["lang_pred"], "und", "und"]
+    assert [found[i]["lang_pred"] for i in range(5)] == ["en", "fr", "en", "und", "und"]
     assert [(s["lang"], s["start"], s["end"]) for s in found[2]["spans"]] == [("en", 0, 8), ("fr", 8, 16)]
     assert found[5]["lang_pred"] in ("en", "fr")
 
