@@ -73,34 +73,33 @@ class EntailmentScorer:
 class OnnxEntailmentModel:
     """Factory for an exported NLI model run with ONNX Runtime.
 
-    ``model_path``: an ONNX graph taking ``input_ids`` and ``attention_mask``
-    (int64, batch x length) and returning logits (batch x classes).
-    ``tokenizer_path``: a ``tokenizers`` JSON file. Only the premise is
-    truncated, to ``max_length`` tokens for the pair. ``entailment_index``
-    selects the entailment class.
+    ``model``: an ONNX graph taking ``input_ids`` and ``attention_mask``
+    (int64, batch x length) and returning logits (batch x classes), as bytes or
+    as a path that every worker can read. ``tokenizer``: a ``tokenizers`` JSON
+    file, as bytes or path. Only the premise is truncated, to ``max_length``
+    tokens for the pair. ``entailment_index`` selects the entailment class.
     """
 
-    def __init__(self, model_path: str, tokenizer_path: str, entailment_index: int = 2,
-                 max_length: int = 1024, threads: int = 1):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
+    def __init__(self, model: str | bytes, tokenizer: str | bytes, entailment_index: int = 2,
+                 max_length: int = 1024, threads: int = 1, padding: str = "<pad>"):
+        self.model = model
+        self.tokenizer = tokenizer
         self.entailment_index = entailment_index
         self.max_length = max_length
         self.threads = threads
-
-    def __repr__(self):
-        return f"OnnxEntailmentModel({self.model_path!r}, {self.tokenizer_path!r}, {self.entailment_index})"
+        self.padding = padding
 
     def __call__(self):
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(self.tokenizer_path)
+        read = Tokenizer.from_buffer if isinstance(self.tokenizer, bytes) else Tokenizer.from_file
+        tokenizer = read(self.tokenizer)
         tokenizer.enable_truncation(self.max_length, strategy="only_first")
-        tokenizer.enable_padding()
+        tokenizer.enable_padding(pad_id=tokenizer.token_to_id(self.padding) or 0, pad_token=self.padding)
         options = ort.SessionOptions()
         options.intra_op_num_threads = self.threads
-        session = ort.InferenceSession(self.model_path, options, providers=["CPUExecutionProvider"])
+        session = ort.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
         names = {i.name for i in session.get_inputs()}
         index = self.entailment_index
 

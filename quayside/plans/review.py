@@ -11,6 +11,7 @@ from quayside.operators import cache as C
 from quayside.operators.changes import episodes
 from quayside.operators.classify import UNCLASSIFIED, classify
 from quayside.operators.extract import with_summary
+from quayside.operators.learn import learn_labels
 from quayside.operators.profiles import nearest_profile, term_vectors
 from quayside.operators.sentences import with_reduced_text
 from quayside.plans.cache import fill_summary_cache_at, model_text
@@ -66,3 +67,10 @@ def suggest_review_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.join(nearest, "url", "left").select(
         "url", "title", "label", "review_flag", F.when(similarity > 0, F.col("profile")).alias("suggested_label"),
         similarity.alias("similarity"))
+
+
+def learn_labels_from_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Teams of the publications that the keywords leave open, learned from the words of those they decide."""
+    classified = classify_catalogue(spark, base_dir)
+    learned = learn_labels(classified, "url", "model_text", "final_label", taxonomy(spark, base_dir), stop_words(spark, base_dir))
+    return classified.select("url", "title").join(learned, "url")

@@ -61,6 +61,11 @@ TAXONOMY_SCHEMA = T.StructType([
 
 STOP_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
+NLI_MODEL_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 RAW_PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -85,6 +90,7 @@ TABLE_SCHEMAS = {
     "listing_sources": LISTING_SOURCES_SCHEMA,
     "taxonomy": TAXONOMY_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
+    "nli_model": NLI_MODEL_SCHEMA,
     "pages": RAW_PAGES_SCHEMA,
     "classified": CLASSIFIED_SCHEMA,
 }

@@ -64,3 +64,37 @@ def test_zero_shot_jobs_run_with_a_supplied_model(spark, sf001):
     assert logits.count() == classification.keyword_label_logits(spark, sf001).count()
     catalogue = zero_shot.classify_catalogue_reduced_zero_shot(spark, sf001, WordOverlapModel())
     assert catalogue.columns == classification.CLASSIFIED_COLUMNS
+
+
+class CountedModel:
+    """Made up for the test: notes every load in a folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self):
+        import os
+        import uuid
+        open(f"{self.folder}/{os.getpid()}-{uuid.uuid4().hex}", "w").close()
+        return lambda premises, hypotheses: [0.0] * len(premises)
+
+
+def test_a_worker_loads_the_model_once(spark, tmp_path):
+    rows = [(f"text number {i}",) for i in range(40)]
+    scorer = EntailmentScorer(TAX, CountedModel(str(tmp_path)))
+    for _ in range(3):
+        K.with_logits(spark.createDataFrame(rows, "text string").repartition(10), F.col("text"), scorer).collect()
+    workers = [path.name.split("-")[0] for path in tmp_path.iterdir()]
+    assert workers and len(workers) == len(set(workers))
+
+
+def test_stored_model_scores_the_label_that_a_text_names(spark, sf001):
+    from quayside.plans import zero_shot
+    from quayside.plans.common import taxonomy
+
+    tax = taxonomy(spark, sf001)
+    texts = spark.createDataFrame([(label, f"{label} " * 700 + " ".join(tax.keywords[i])) for i, label in enumerate(tax.labels)],
+                                  "expected string, text string")
+    found = K.classify(texts, "text", tax, scorer=EntailmentScorer(tax, zero_shot.stored_model(spark, sf001))).collect()
+    assert len(found) == len(tax) and all(0 < r["score"] <= 1 for r in found)
+    assert sum(r["label"] == r["expected"] for r in found) > len(tax) // 2
