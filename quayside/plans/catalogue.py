@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from quayside.functions.text import (SQL_HOST, parse_display_date, sql_rstrip, sql_strip, url_host,
                                      urstrip)
 from quayside.operators import catalogue as cat
+from quayside.operators.duplicates import publication_groups
+from quayside.plans.cache import attach_summaries_from
 from quayside.plans.common import load, reread, working_copy
 from quayside.session import materialize, workspace
 from quayside.sources.snapshots import fetch_ok
@@ -194,6 +196,13 @@ def url_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("variants") >= 2))
 
 
+def merge_duplicate_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main URL of every catalogued publication, and under how many URLs it is catalogued."""
+    rows = attach_summaries_from(load(spark, base_dir, "catalogue"), load(spark, base_dir, "summary_cache"),
+                                 load(spark, base_dir, "publication_pages"))
+    return publication_groups(rows)
+
+
 # DuckDB statements of the same results, over the tables as views ------------
 
 READ_CATALOGUE_SQL = "SELECT url, title, last_updated FROM catalogue"
