@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import components
 from quayside.llm import (
-    components, decontamination, language, mixing, near_duplicates, page_archive, personal_data, queries, site_quality,
+    decontamination, language, mixing, near_duplicates, page_archive, personal_data, queries, site_quality,
     target_likelihood, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, spans string"
