@@ -73,15 +73,17 @@ class TokenTree:
         self.splitter = splitter
         pieces = splitter.pattern.findall(text)
         runs = [pieces[i:i + LEAF] for i in range(0, len(pieces), LEAF)] or [[]]
-        self.leaves = ["".join(run) for run in runs]
-        self.width = 1 << (len(runs) - 1).bit_length()
-        self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
-        for at, run in enumerate(runs):
-            self.chars[self.width + at] = len(self.leaves[at])
-            self.tokens[self.width + at] = splitter.count(run)
+        self._build(["".join(run) for run in runs], [splitter.count(run) for run in runs])
+        self.encoded = 0
+
+    def _build(self, leaves: list[str], tokens: list[int]) -> None:
+        """Add up known counts of the leaves; encodes nothing."""
+        self.leaves, self.width = leaves, 1 << (len(leaves) - 1).bit_length()
+        rest = self.width - len(leaves)
+        self.chars = [0] * self.width + list(map(len, leaves)) + [0] * rest
+        self.tokens = [0] * self.width + tokens + [0] * rest
         for node in range(self.width - 1, 0, -1):
             self._sum(node)
-        self.encoded = 0
 
     def _sum(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
@@ -130,6 +132,13 @@ class TokenTree:
             region += self.leaves[after]
             after += 1
         self.encoded += len(region)
+        if len(pieces) > 2 * LEAF:
+            # Leaves keep their size, so that the next edit here is as cheap as this one.
+            runs = [pieces[i:i + LEAF] for i in range(0, len(pieces), LEAF)]
+            known = self.tokens[self.width:self.width + len(self.leaves)]
+            self._build([*self.leaves[:first], *map("".join, runs), *self.leaves[after:]],
+                        [*known[:first], *map(self.splitter.count, runs), *known[after:]])
+            return
         self._set(first, region, self.splitter.count(pieces))
         for at in range(first + 1, after):
             self._set(at, "", 0)

@@ -130,3 +130,17 @@ def test_toxicity_grammar_weighs_clauses():
     # A negation reaches three words and not the fourth.
     assert toxicity.clause_weight([no, 0, 0, 0, insult]) == plain
     assert toxicity.clause_weight([0, 0]) == 0
+
+
+def test_many_edits_at_one_place_stay_cheap():
+    """Encoded characters grow with the number of edits, and the counts stay those of the text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        splitter = token_counts.Tokenizer(file.read(), queries.PIECES)
+    encoded = []
+    for edits in (500, 1000, 2000):
+        tree = token_counts.TokenTree("made up words " * 50, splitter)
+        for i in range(edits):
+            tree.replace(20, 20, f"new{i} word ")
+        assert len(tree) == splitter.count(splitter.pattern.findall(tree.text()))
+        encoded.append(tree.encoded)
+    assert encoded[2] < 2.2 * encoded[1] < 5 * encoded[0]
