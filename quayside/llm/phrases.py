@@ -34,7 +34,7 @@ INSIDE = ~ENDS & np.array([c not in b" \t" for c in range(256)])
 #: Bits of one row of a bitmap, as Spark's bitmap functions have them.
 BITMAP_BITS = 32768
 #: Text that a task works on at once, in bytes.
-SLICE = 2 << 20
+SLICE = 4 << 20
 
 
 @dataclass(frozen=True)
