@@ -75,8 +75,8 @@ def _items(w: ListingWalk) -> DataFrame:
 
 
 def crawl_listing_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every item of every walked page, duplicates kept; written as CSV with
-    the walk's error rows beside it, and returned as read back."""
+    """Every item of every walked page, duplicates kept; also written as CSV
+    with the walk's error rows beside it."""
     w = walk(spark, base_dir)
     folder = workspace(spark, "crawl")
     items_path, errors_path = f"{folder}/items.csv", f"{folder}/errors.parquet"
