@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from quayside.plans import cache, catalogue, classification, listings, pages, reduction, review, runs, streams, updates
+from quayside.plans import archive, cache, catalogue, classification, listings, pages, reduction, review, runs, streams, updates
 
-MODULES = (listings, pages, cache, classification, reduction, catalogue, runs, review, updates, streams)
+MODULES = (listings, pages, cache, classification, reduction, catalogue, runs, review, updates, archive, streams)
 
 
 def jobs() -> dict:

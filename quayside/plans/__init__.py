@@ -11,7 +11,8 @@
   reports on the classified table; ``zero_shot`` runs them with a supplied model.
 - ``catalogue``: scans, dates, shares, cleaning and export, fetch and URL reports.
 - ``updates``: whole runs from listings to the classified catalogue, and changed publications.
-- ``review``: label history, the effect of reduced texts, and labels suggested for review.
+- ``archive``: withdrawn publications, moved out of the catalogue.
+- ``review``: label history, the effect of reduced texts, labels suggested for review, and team briefings.
 - ``runs``: the counts a run reports. ``streams``: the streaming jobs over stored tables.
 
 Modules also hold DuckDB statements (``*_SQL``) that restate results for checking.

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import cache as C
+from quayside.operators.centrality import most_central, sentence_centrality
 from quayside.operators.changes import episodes
 from quayside.operators.classify import UNCLASSIFIED, classify
 from quayside.operators.extract import with_summary
 from quayside.operators.learn import learn_labels
 from quayside.operators.profiles import nearest_profile, term_vectors
-from quayside.operators.sentences import with_reduced_text
+from quayside.operators.sentences import split_sentences, with_reduced_text
 from quayside.plans.cache import fill_summary_cache_at, model_text
 from quayside.plans.classification import classify_catalogue
 from quayside.plans.common import RUN_TS, load, stop_words, taxonomy, working_copy
@@ -74,3 +75,12 @@ def learn_labels_from_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     classified = classify_catalogue(spark, base_dir)
     learned = learn_labels(classified, "url", "model_text", "final_label", taxonomy(spark, base_dir), stop_words(spark, base_dir))
     return classified.select("url", "title").join(learned, "url")
+
+
+def team_briefings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each team, the ``k`` sentences most central to all publications accepted for it."""
+    accepted = classify_catalogue(spark, base_dir).where(F.col("final_label") != UNCLASSIFIED)
+    sentences = accepted.select("final_label", F.explode(split_sentences("summary")).alias("sentence")).distinct()
+    # Stored before use, so that the numbers stay the same.
+    sentences = materialize(sentences.withColumn("id", F.monotonically_increasing_id()))
+    return most_central(sentence_centrality(sentences, "final_label", stop_words(spark, base_dir)), "final_label", k)

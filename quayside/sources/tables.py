@@ -82,6 +82,11 @@ CLASSIFIED_SCHEMA = T.StructType(CATALOGUE_SCHEMA.fields + [
     T.StructField("review_flag", T.StringType()),
 ])
 
+ARCHIVE_SCHEMA = T.StructType(CATALOGUE_SCHEMA.fields + [
+    T.StructField("gone_since", T.TimestampNTZType()),
+    T.StructField("last_text", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "catalogue": CATALOGUE_SCHEMA,
     "summary_cache": CACHE_SCHEMA,
