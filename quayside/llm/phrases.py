@@ -6,10 +6,11 @@ counted once both phrases within it that are one word shorter have reached the t
 the next shard on, until it has seen every shard once. So lengths are counted
 side by side, and rare phrases never are.
 
-Counts are kept per hash, as a table that Spark groups after every scan. Which hashes have
-reached the threshold is passed to the tasks as bitmaps of a fixed size. Two phrases that
-share a bit can only cause another phrase to be counted for nothing: a last scan counts the
-phrases that are left by their words.
+Texts are split into words only once for all scans, which then read a number for each word. Counts
+are kept per hash, many in one row: most phrases are rare, and a row for each would cost more than
+its count. Which hashes have reached the threshold is passed to the tasks as bitmaps of a fixed
+size. Two phrases that share a hash or a bit can only cause another phrase to be counted for
+nothing: a last scan counts the phrases that are left by their words.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ INSIDE = ~ENDS & np.array([c not in b" \t" for c in range(256)])
 BITMAP_BITS = 32768
 #: Text that a task works on at once, in bytes.
 SLICE = 4 << 20
+#: Words of the corpus for each part that hashes are dealt into; a task counts one part at a time.
+WORDS_A_PART = 1 << 20
+LEAST_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -79,15 +83,17 @@ class Texts:
         self.hashes = mixed(self.words.hashes() + group[self.words.owners()])
         self.piece = np.cumsum(ENDS[self.words.data], dtype=np.int32)[self.words.begins]
 
-    def keys(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Length, keys of the phrases at every word, and whether they lie within one piece."""
-        keys = mixed(self.hashes)  # mixed once more than what is added, so that the order of words counts
-        for length in range(1, longest + 1):
-            if length > 1:
-                keys = mixed(keys[:-1] + self.hashes[length - 1:])
-            yield length, keys, self.piece[length - 1:] == self.piece[:len(keys)]
-            if len(keys) < 2:
-                return
+    def codes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each word, with a 0 after every piece, and the place in them of every word."""
+        last = np.diff(self.piece, append=-1) != 0
+        at = np.arange(len(last)) + np.cumsum(last) - last
+        codes = np.zeros(len(last) + np.count_nonzero(last), np.uint32)
+        codes[at] = np.maximum(self.hashes >> np.uint64(32), 1)
+        return codes, at
+
+    def keys(self, longest: int) -> Iterator[np.ndarray]:
+        """For each length, keys of the phrases at every word, also of those that reach into the next piece."""
+        return phrase_keys(self.hashes, longest)
 
     def strings(self, at: np.ndarray, length: int) -> list[bytes]:
         """Phrases of ``length`` words from the words ``at`` on, with one space between words."""
@@ -101,54 +107,140 @@ class Texts:
         return found
 
 
+def phrase_keys(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length, a key of the run of words that begins at every place."""
+    keys = mixed(hashes)  # mixed once more than what is added, so that the order of words counts
+    yield keys
+    for length in range(2, min(longest, len(hashes)) + 1):
+        keys = mixed(keys[:-1] + hashes[length - 1:])
+        yield keys
+
+
 def grouped_texts(docs: DataFrame, group: Column, text_col: str) -> DataFrame:
     return docs.select(group.alias("name"), F.xxhash64(group).alias("group"), F.col(text_col).cast("binary").alias("text"),
                        F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("place"))
 
 
-def frequent_hashes(texts: DataFrame, rules: PhraseRules) -> Bitmaps:
-    """Bitmaps that hold all phrases with at least ``least`` occurrences within their group."""
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """``codes`` of every text: 32 bits for each word, and zeros where a piece ends."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=SLICE):
+            texts = Texts(batch)
+            codes, at = texts.codes()
+            ends = np.append(at, len(codes))[texts.words.starts]
+            yield pa.RecordBatch.from_arrays([_blobs(codes, ends)], ["codes"])
+    return texts.select("group", "text").mapInArrow(code, "codes binary")
+
+
+def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The values between each two cuts as bytes."""
+    cuts = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """What ``_blobs`` made, as one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def part_bits(words: int) -> int:
+    """Parts for the counts of so many words, as a power of 2."""
+    return (max(LEAST_PARTS, words // WORDS_A_PART) - 1).bit_length()
+
+
+def frequent_hashes(texts: DataFrame, rules: PhraseRules) -> tuple[Bitmaps, int]:
+    """Bitmaps that hold all phrases with at least ``least`` occurrences within their group, and ``part_bits`` of the texts."""
+    shards = [stored(coded_texts(texts.where(F.pmod("place", F.lit(rules.shards)) == i)), "phrase-words") for i in range(rules.shards)]
+    bits = part_bits(sum(shard.agg(F.sum(F.length("codes"))).first()[0] or 0 for shard in shards) // 4)
     # Bitmaps after every scan so far; older ones than a full cycle are not needed.
     past = [Bitmaps(rules)] * (rules.shards + 1)
     counts, scan = None, 0
     while scan < rules.shards or (past[-1].rows != past[0].rows).any():
-        shard = texts.where(F.pmod("place", F.lit(rules.shards)) == scan % rules.shards)
-        rows = shard.select("group", "text").mapInArrow(_counted(past[-1], past[0], scan < rules.shards, rules), "key long, n long")
-        rows = rows.withColumn("since", F.lit(scan))
-        # Tasks have added up their own rows, so the exchange needs no further step before it.
-        rows = (rows if counts is None else rows.union(counts)).repartition("key")
-        sums = rows.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-        # What is below the threshold after a full cycle stays below.
-        sums = stored(sums.where((F.col("n") >= rules.least) | (F.col("since") > scan + 1 - rules.shards)), "phrase-counts")
-        past = [*past[1:], _with_reached(past[-1], sums.where(F.col("n") >= rules.least), rules)]
-        counts = sums.where(F.col("n") < rules.least).select("key", "n", "since")
+        rows = shards[scan % rules.shards].mapInArrow(_counted(past, scan, bits, rules), COUNTS)
+        rows = rows if counts is None else rows.unionByName(counts)
+        sums = stored(rows.groupBy("since", "length", "part").applyInArrow(_summed(scan, bits, rules), f"{COUNTS}, reached array<long>"),
+                      "phrase-counts")
+        past = [*past[1:], _with_reached(past[-1], sums.select("length", F.explode("reached").alias("key")), rules)]
+        counts = sums.drop("reached").where(F.length("keys") > 0)
         scan += 1
-    return past[-1]
+    return past[-1], bits
+
 
+#: Counts of phrases of one length that are counted since the same scan, for one part of all keys.
+COUNTS = "since int, length int, part int, keys binary, n binary"
 
-def _counted(now: Bitmaps, then: Bitmaps, words: bool, rules: PhraseRules):
-    """Counts active phrases: both their parts are in ``now``, but not yet in ``then``, a cycle ago."""
+
+def _counted(past: list[Bitmaps], scan: int, bits: int, rules: PhraseRules):
+    """Counts active phrases: both their parts are in the last bitmaps, but not yet in the first, a cycle ago."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=SLICE):
-            found = []
-            for length, keys, whole in Texts(batch).keys(rules.longest):
+        for batch in slices(batches, "codes", SLICE):
+            codes = _joined(batch.column("codes"), np.uint32)
+            whole = np.ones(len(codes) + 1, bool)
+            for length, keys in enumerate(phrase_keys(codes.astype(np.uint64), rules.longest), 1):
+                whole = whole[:-1] & (codes[length - 1:] != 0)
                 if length == 1:
-                    active = np.full(len(keys), words)
+                    since = np.where(whole, 0, -1) if scan < rules.shards else np.full(len(keys), -1)
                 else:
-                    active = whole & parts_now[:-1] & parts_now[1:] & ~(parts_then[:-1] & parts_then[1:])
-                parts_now, parts_then = now.has(length, keys), then.has(length, keys)
-                # The lowest bits of a key tell its length; what is frequent already needs no count.
-                found.append(keys[active & ~parts_now] & ~np.uint64(7) | np.uint64(length - 1))
-            keys, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "n"])
+                    since = _since(shorter, whole, past, scan, length)
+                found = np.flatnonzero(since >= 0)
+                found = found[~past[-1].has(length, keys[found])]  # what is frequent already needs no count
+                for start in np.unique(since[found]).tolist():
+                    yield _packed(keys[found[since[found] == start]], start, length, bits, rules)
+                shorter = keys
     return count
 
 
+def _since(shorter: np.ndarray, whole: np.ndarray, past: list[Bitmaps], scan: int, length: int) -> np.ndarray:
+    """The scan since which each phrase is counted, or -1 if it is not."""
+    since = np.full(len(whole), -1)
+    places = np.flatnonzero(whole)
+    for age, bitmaps in enumerate(reversed(past)):
+        has = bitmaps.has(length - 1, shorter)
+        places = places[has[places] & has[places + 1]]
+        since[places] = scan - age if age < len(past) - 1 else -1
+    return since
+
+
+def _packed(keys: np.ndarray, since: int, length: int, bits: int, rules: PhraseRules) -> pa.RecordBatch:
+    """One row for each part: the first bits of a key tell its part, the next 32 are kept."""
+    keys, times = np.unique(keys >> np.uint64(32 - bits), return_counts=True)
+    parts, first = np.unique(keys >> np.uint64(32), return_index=True)
+    cuts = np.append(first, len(keys))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(parts), since, np.int32)), pa.array(np.full(len(parts), length, np.int32)), pa.array(parts.astype(np.int32)),
+         _blobs(keys.astype(np.uint32), cuts), _blobs(np.minimum(times, rules.least).astype(np.uint32), cuts)],
+        ["since", "length", "part", "keys", "n"])
+
+
+def _summed(scan: int, bits: int, rules: PhraseRules):
+    """Adds up the counts of a part. What is below the threshold after a full cycle stays below and is dropped."""
+    def add(rows: pa.Table) -> pa.Table:
+        keys, sums = _totals(_joined(rows["keys"], np.uint32), _joined(rows["n"], np.uint32))[:2]
+        part, often = rows["part"][0].as_py(), sums >= rules.least
+        # Whole keys again, but for their last bits.
+        reached = (keys[often].astype(np.uint64) | np.uint64(part << 32)) << np.uint64(32 - bits)
+        left = ~often & (rows["since"][0].as_py() > scan + 1 - rules.shards)
+        return rows.slice(0, 1).select(["since", "length", "part"]).append_column(
+            "keys", pa.array([keys[left].tobytes()], pa.binary())).append_column(
+            "n", pa.array([sums[left].astype(np.uint32).tobytes()], pa.binary())).append_column(
+            "reached", pa.array([reached.view(np.int64)], pa.list_(pa.int64())))
+    return add
+
+
+def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the sum of ``n`` of each, and a place where it stands."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    sums = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+    return keys[first], sums, order[first]
+
+
 def _with_reached(bitmaps: Bitmaps, reached: DataFrame, rules: PhraseRules) -> Bitmaps:
     """``bitmaps`` with the bits of further keys; what the driver gets is no more than the bitmaps."""
     # Spark numbers bits from 1.
     bit = F.shiftrightunsigned("key", 64 - rules.bitmap_bits) + 1
-    rows = (reached.select(F.col("key").bitwiseAND(7).alias("row"), F.bitmap_bucket_number(bit).alias("part"),
+    rows = (reached.select((F.col("length") - 1).alias("row"), F.bitmap_bucket_number(bit).alias("part"),
                            F.bitmap_bit_position(bit).alias("bit"))
             .groupBy("row", "part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
     new = bitmaps.rows.copy()
@@ -159,27 +251,54 @@ def _with_reached(bitmaps: Bitmaps, reached: DataFrame, rules: PhraseRules) -> B
     return Bitmaps(rules, new)
 
 
-def phrase_counts(texts: DataFrame, frequent: Bitmaps, rules: PhraseRules) -> DataFrame:
-    """(name, length, phrase, n) of phrases that occur often enough; length 0 counts all words of a group."""
+def phrase_counts(texts: DataFrame, frequent: Bitmaps, rules: PhraseRules, bits: int = part_bits(0)) -> DataFrame:
+    """(name, length, phrase, n) of phrases that occur often enough; length 0 counts all words of a group.
+
+    Phrases are dealt into 2 to the power ``bits`` parts of each group and length.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=SLICE):
-            texts, names = Texts(batch), batch.column("name")
+            texts, names = Texts(batch), batch.column("name").dictionary_encode(null_encoding="encode")
+            name = names.indices.to_numpy()
             owners = texts.words.owners()
-            sizes = np.diff(texts.words.starts)
-            yield _named(names, np.arange(len(sizes)), 0, [b""] * len(sizes), sizes)
-            for length, keys, whole in texts.keys(rules.longest):
-                places = np.flatnonzero(whole & frequent.has(length, keys))
-                _, first, times = np.unique(keys[places], return_index=True, return_counts=True)
-                at = places[first]
-                yield _named(names, owners[at], length, texts.strings(at, length), times)
-
-    def _named(names: pa.Array, owners: np.ndarray, length: int, found: list[bytes], times: np.ndarray) -> pa.RecordBatch:
+            sizes = np.bincount(name, np.diff(texts.words.starts), len(names.dictionary)).astype(np.int64)
+            yield _named(names.dictionary, np.arange(len(sizes)), 0, np.zeros(len(sizes), np.uint64), [b""] * len(sizes), sizes)
+            codes, place = texts.codes()
+            coded = phrase_keys(codes.astype(np.uint64), rules.longest)
+            for length, (keys, known) in enumerate(zip(texts.keys(rules.longest), coded), 1):
+                at = np.flatnonzero(texts.piece[length - 1:] == texts.piece[:len(keys)])
+                at = at[frequent.has(length, known[place[at]])]
+                found, first, times = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                yield _named(names.dictionary, name[owners[at]], length, found, texts.strings(at, length), times)
+
+    def _named(names: pa.Array, name: np.ndarray, length: int, keys: np.ndarray, found: list[bytes], times: np.ndarray) -> pa.RecordBatch:
+        """One row for each name and part; no phrase has a line break, so one stands after each."""
+        group = name.astype(np.int64) << bits | (keys >> np.uint64(64 - bits)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        groups, first = np.unique(group[order], return_index=True)
+        cuts = np.append(first, len(order))
+        ends = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))[order] + 1))
+        text = np.frombuffer(b"\n".join([*(found[i] for i in order.tolist()), b""]), np.uint8)
         return pa.RecordBatch.from_arrays(
-            [names.take(pa.array(owners)), pa.array(np.full(len(owners), length, np.int32)),
-             pa.array(found, pa.binary()).cast(pa.string()), pa.array(times.astype(np.int64))], ["name", "length", "phrase", "n"])
-
-    rows = texts.select("name", "group", "text").mapInArrow(count, "name string, length int, phrase string, n long")
-    return rows.groupBy("name", "length", "phrase").agg(F.sum("n").alias("n")).where((F.col("length") == 0) | (F.col("n") >= rules.least))
+            [names.take(pa.array(groups >> bits)), pa.array(np.full(len(groups), length, np.int32)),
+             pa.array((groups & (1 << bits) - 1).astype(np.int32)), _blobs(keys[order], cuts), _blobs(times[order].astype(np.int64), cuts),
+             _blobs(text, ends[cuts])], ["name", "length", "part", "keys", "n", "phrases"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        _, sums, at = _totals(_joined(rows["keys"], np.uint64), _joined(rows["n"], np.int64))
+        length = rows["length"][0].as_py()
+        often = (sums >= rules.least) | (length == 0)
+        text = _joined(rows["phrases"], np.uint8)
+        ends = np.append(-1, np.flatnonzero(text == 10))
+        raw, at = text.tobytes(), at[often]
+        found = [raw[a:b] for a, b in zip((ends[at] + 1).tolist(), ends[at + 1].tolist(), strict=True)]
+        same = pa.array(np.zeros(len(at), np.int64))
+        return pa.table([rows["name"].take(same), rows["length"].take(same), pa.array(found, pa.binary()).cast(pa.string()),
+                         pa.array(sums[often])], ["name", "length", "phrase", "n"])
+
+    rows = texts.select("name", "group", "text").mapInArrow(count, "name string, length int, part int, keys binary, n binary, phrases binary")
+    return rows.groupBy("name", "length", "part").applyInArrow(add, "name string, length int, phrase string, n long")
 
 
 def score_phrases(counts: DataFrame, rules: PhraseRules) -> DataFrame:
@@ -221,7 +340,8 @@ def top_phrases(docs: DataFrame, *, group: Column, most: int = 2000, rules: Phra
     and empty texts have no words. A null group is a group of its own.
     """
     texts = grouped_texts(docs, group, text_col)
-    counts = stored(phrase_counts(texts, frequent_hashes(texts, rules), rules), "phrases")
+    frequent, bits = frequent_hashes(texts, rules)
+    counts = stored(phrase_counts(texts, frequent, rules, bits), "phrases")
     scored = score_phrases(counts, rules)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First among a part of each group, so that no task sorts all phrases of a large one.

@@ -75,3 +75,11 @@ def test_scores_beyond_64_bits(spark):
     counts = spark.createDataFrame([("x", 0, "", huge), ("x", 1, "a", huge), ("x", 1, "b", huge), ("x", 2, "a b", huge)],
                                    "name string, length int, phrase string, n long")
     assert phrases.score_phrases(counts, phrases.PhraseRules()).first()["score"] == 1_000_000
+
+
+def test_counts_of_rare_phrases_share_rows(spark):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(100)), "en", None, None, None) for i in range(40)]
+    rules, none = phrases.PhraseRules(), phrases.Bitmaps(phrases.PhraseRules())
+    texts = phrases.grouped_texts(spark.createDataFrame(rows, SCHEMA).coalesce(1), F.col("lang"), "text")
+    found = phrases.coded_texts(texts).mapInArrow(phrases._counted([none] * 3, 0, 5, rules), phrases.COUNTS)
+    assert found.agg(F.count("part"), F.sum(F.length("keys"))).first() == (32, 4 * 4000)
