@@ -33,6 +33,8 @@ DEFAULT_K = 8
 DEFAULT_MAX_CHARS = 1500
 DEFAULT_RELEVANCE_WEIGHT = 0.7
 SCORE_DECIMALS = 9
+# Characters of text in one partition; its terms take some hundred times as much memory.
+CHARS_A_PART = 1_000_000
 
 
 def stop_words_from_table(stop_words: DataFrame) -> tuple:
@@ -62,8 +64,13 @@ def split_sentences(text: Column | str, min_chars: int = MIN_SENTENCE_CHARS) ->
 
 def sentence_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, pos, sentence, n`` with ``n`` the document's sentence count,
-    partitioned by document id."""
-    sents = docs.select(F.col(id_col), split_sentences(text_col).alias("s")).repartition(id_col)
+    partitioned by document id.
+
+    There are more partitions for more text, as each is later expanded into terms within one task.
+    """
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // CHARS_A_PART))
+    sents = docs.select(F.col(id_col), split_sentences(text_col).alias("s")).repartition(parts, id_col)
     return sents.select(id_col, F.size("s").alias("n"), F.posexplode("s").alias("pos", "sentence")).select(
         id_col, F.col("pos").cast("int").alias("pos"), "sentence", "n")
 

@@ -117,3 +117,9 @@ def test_only_stop_words_keeps_first_sentences():
 def test_mmr_ties_go_to_lowest_position():
     # Three sentences without shared terms have equal relevance.
     assert S.mmr_picks(["aa bb", "cc dd", "ee ff"], (), k=2) == [0, 1]
+
+
+def test_more_text_gets_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(S, "CHARS_A_PART", 100)
+    docs = spark.createDataFrame([(i, "Vessel licence rules apply to all. " * 10) for i in range(100)], "id long, text string")
+    assert S.sentence_rows(docs, "id", "text").rdd.getNumPartitions() == 350
