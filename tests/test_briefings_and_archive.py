@@ -93,3 +93,9 @@ def test_withdrawn_publications_move_once(spark, tmp_path, monkeypatch, stop):
         assert rows(paths[0]) == sorted((r for r in CATALOGUE if r[0] in ("back", "failing", "unfetched", None)), key=repr)
         assert rows(paths[1]) == [("back", "b", DAYS[0])]
         assert archive.archive_withdrawn_at(spark, *paths, fetches).count() == 0
+
+
+def test_terms_of_one_sentence_are_told_apart(spark):
+    rows = spark.createDataFrame([("a", 1, "harbour plan"), ("a", 2, "harbour fees"), ("b", 3, "plan")], "team string, id long, sentence string")
+    shared = centrality.term_weights(rows, "team", ()).where("not alone").select("id").collect()
+    assert sorted(r["id"] for r in shared) == [1, 2]
