@@ -123,3 +123,9 @@ def test_more_text_gets_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(S, "CHARS_A_PART", 100)
     docs = spark.createDataFrame([(i, "Vessel licence rules apply to all. " * 10) for i in range(100)], "id long, text string")
     assert S.sentence_rows(docs, "id", "text").rdd.getNumPartitions() == 350
+
+
+def test_weights_of_more_text_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(S, "CHARS_A_PART", 100)
+    docs = spark.createDataFrame([(i, "Vessel licence rules apply to all. " * 10) for i in range(10)], "id long, text string")
+    assert relational(spark, docs)[1].rdd.getNumPartitions() == 35
