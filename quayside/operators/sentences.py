@@ -68,8 +68,11 @@ def sentence_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     There are more partitions for more text, as each is later expanded into terms within one task.
     """
+    spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // CHARS_A_PART))
+    parts = max(spark.sparkContext.defaultParallelism, -(-chars // CHARS_A_PART))
+    # With as many partitions as a shuffle by the same id before it, Spark drops this one and may merge partitions.
+    parts += parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
     sents = docs.select(F.col(id_col), split_sentences(text_col).alias("s")).repartition(parts, id_col)
     return sents.select(id_col, F.size("s").alias("n"), F.posexplode("s").alias("pos", "sentence")).select(
         id_col, F.col("pos").cast("int").alias("pos"), "sentence", "n")

@@ -129,3 +129,16 @@ def test_weights_of_more_text_stay_spread(spark, monkeypatch):
     monkeypatch.setattr(S, "CHARS_A_PART", 100)
     docs = spark.createDataFrame([(i, "Vessel licence rules apply to all. " * 10) for i in range(10)], "id long, text string")
     assert relational(spark, docs)[1].rdd.getNumPartitions() == 35
+
+
+def test_texts_grouped_by_id_before_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(S, "CHARS_A_PART", 100)
+    docs = spark.createDataFrame([(i, "Vessel licence rules apply to all. " * 10) for i in range(10)], "id long, text string")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("35", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            grouped = docs.groupBy("id").agg(F.max("text").alias("text"))
+            assert relational(spark, grouped)[1].rdd.getNumPartitions() >= 35
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
