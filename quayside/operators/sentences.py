@@ -62,18 +62,20 @@ def split_sentences(text: Column | str, min_chars: int = MIN_SENTENCE_CHARS) ->
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def text_partitions(docs: DataFrame, text_col: str) -> int:
+    """How many partitions the texts need if each is to be expanded into terms within one task."""
+    spark = docs.sparkSession
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-chars // CHARS_A_PART))
+    # With as many partitions as a shuffle by the same id before it, Spark drops a repartitioning and may merge partitions.
+    return parts + (parts == int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def sentence_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, pos, sentence, n`` with ``n`` the document's sentence count,
     partitioned by document id.
-
-    There are more partitions for more text, as each is later expanded into terms within one task.
     """
-    spark = docs.sparkSession
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    parts = max(spark.sparkContext.defaultParallelism, -(-chars // CHARS_A_PART))
-    # With as many partitions as a shuffle by the same id before it, Spark drops this one and may merge partitions.
-    parts += parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sents = docs.select(F.col(id_col), split_sentences(text_col).alias("s")).repartition(parts, id_col)
+    sents = docs.select(F.col(id_col), split_sentences(text_col).alias("s")).repartition(text_partitions(docs, text_col), id_col)
     return sents.select(id_col, F.size("s").alias("n"), F.posexplode("s").alias("pos", "sentence")).select(
         id_col, F.col("pos").cast("int").alias("pos"), "sentence", "n")
 

@@ -13,7 +13,7 @@ from quayside.operators.changes import episodes
 from quayside.operators.classify import UNCLASSIFIED, classify
 from quayside.operators.extract import with_summary
 from quayside.operators.learn import learn_labels
-from quayside.operators.profiles import nearest_profile, term_vectors
+from quayside.operators.profiles import nearest_profile, term_weights
 from quayside.operators.sentences import split_sentences, with_reduced_text
 from quayside.plans.cache import fill_summary_cache_at, model_text
 from quayside.plans.classification import classify_catalogue
@@ -60,12 +60,15 @@ def reduction_effect(spark: SparkSession, base_dir: str, run_ts: datetime = RUN_
 def suggest_review_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each unclassified publication, the team whose accepted publications use the most similar words."""
     classified = classify_catalogue(spark, base_dir)
-    vectors = materialize(term_vectors(classified, "url", "model_text", stop_words(spark, base_dir)))
-    accepted = classified.where(F.col("final_label") != UNCLASSIFIED).select("url", F.col("final_label").alias("profile"))
+    # Numbers stand for the URLs, which would make up most of what is shuffled. Stored, so that they stay the same.
+    numbers = materialize(classified.select("url").distinct().withColumn("doc", F.monotonically_increasing_id()))
+    classified = classified.join(numbers, "url", "left")
+    weights = term_weights(classified, "doc", "model_text", stop_words(spark, base_dir))
+    accepted = classified.where(F.col("final_label") != UNCLASSIFIED).select("doc", F.col("final_label").alias("profile"))
     review = classified.where(F.col("final_label") == UNCLASSIFIED)
-    nearest = nearest_profile(vectors, accepted, review.select("url"), "url", taxonomy(spark, base_dir).labels_column())
+    nearest = nearest_profile(weights, accepted, review.select("doc"), "doc", taxonomy(spark, base_dir).labels_column())
     similarity = F.coalesce("similarity", F.lit(0.0))
-    return review.join(nearest, "url", "left").select(
+    return review.join(nearest, "doc", "left").select(
         "url", "title", "label", "review_flag", F.when(similarity > 0, F.col("profile")).alias("suggested_label"),
         similarity.alias("similarity"))
 
