@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ INSIDE = ~ENDS & np.array([c not in b" \t" for c in range(256)])
 BITMAP_BITS = 32768
 #: Text that a task works on at once, in bytes.
 SLICE = 4 << 20
+#: Counts that a task adds up over its slices before it passes them on.
+HELD = 1 << 20
 #: Words of the corpus for each part that hashes are dealt into; a task counts one part at a time.
 WORDS_A_PART = 1 << 20
 LEAST_PARTS = 32
@@ -172,7 +175,13 @@ COUNTS = "since int, length int, part int, keys binary, n binary"
 
 def _counted(past: list[Bitmaps], scan: int, bits: int, rules: PhraseRules):
     """Counts active phrases: both their parts are in the last bitmaps, but not yet in the first, a cycle ago."""
+    def passed_on(held: dict) -> Iterator[pa.RecordBatch]:
+        for (start, length), (keys, times) in held.items():
+            yield _packed(keys, times, start, length, bits, rules)
+        held.clear()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in slices(batches, "codes", SLICE):
             codes = _joined(batch.column("codes"), np.uint32)
             whole = np.ones(len(codes) + 1, bool)
@@ -185,8 +194,13 @@ def _counted(past: list[Bitmaps], scan: int, bits: int, rules: PhraseRules):
                 found = np.flatnonzero(since >= 0)
                 found = found[~past[-1].has(length, keys[found])]  # what is frequent already needs no count
                 for start in np.unique(since[found]).tolist():
-                    yield _packed(keys[found[since[found] == start]], start, length, bits, rules)
+                    counted = np.unique(keys[found[since[found] == start]] >> np.uint64(32 - bits), return_counts=True)
+                    known = held.get((start, length))
+                    held[start, length] = _totals(*map(np.append, known, counted)) if known else counted
                 shorter = keys
+            if sum(len(keys) for keys, _ in held.values()) > HELD:
+                yield from passed_on(held)
+        yield from passed_on(held)
     return count
 
 
@@ -201,9 +215,8 @@ def _since(shorter: np.ndarray, whole: np.ndarray, past: list[Bitmaps], scan: in
     return since
 
 
-def _packed(keys: np.ndarray, since: int, length: int, bits: int, rules: PhraseRules) -> pa.RecordBatch:
-    """One row for each part: the first bits of a key tell its part, the next 32 are kept."""
-    keys, times = np.unique(keys >> np.uint64(32 - bits), return_counts=True)
+def _packed(keys: np.ndarray, times: np.ndarray, since: int, length: int, bits: int, rules: PhraseRules) -> pa.RecordBatch:
+    """One row for each part: the first ``bits`` of a sorted key tell its part, the other 32 are kept."""
     parts, first = np.unique(keys >> np.uint64(32), return_index=True)
     cuts = np.append(first, len(keys))
     return pa.RecordBatch.from_arrays(
@@ -215,7 +228,7 @@ def _packed(keys: np.ndarray, since: int, length: int, bits: int, rules: PhraseR
 def _summed(scan: int, bits: int, rules: PhraseRules):
     """Adds up the counts of a part. What is below the threshold after a full cycle stays below and is dropped."""
     def add(rows: pa.Table) -> pa.Table:
-        keys, sums = _totals(_joined(rows["keys"], np.uint32), _joined(rows["n"], np.uint32))[:2]
+        keys, sums = _totals(_joined(rows["keys"], np.uint32), _joined(rows["n"], np.uint32))
         part, often = rows["part"][0].as_py(), sums >= rules.least
         # Whole keys again, but for their last bits.
         reached = (keys[often].astype(np.uint64) | np.uint64(part << 32)) << np.uint64(32 - bits)
@@ -227,13 +240,13 @@ def _summed(scan: int, bits: int, rules: PhraseRules):
     return add
 
 
-def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different keys, the sum of ``n`` of each, and a place where it stands."""
+def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and the sum of ``n`` of each."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     sums = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
-    return keys[first], sums, order[first]
+    return keys[first], sums
 
 
 def _with_reached(bitmaps: Bitmaps, reached: DataFrame, rules: PhraseRules) -> Bitmaps:
@@ -257,12 +270,13 @@ def phrase_counts(texts: DataFrame, frequent: Bitmaps, rules: PhraseRules, bits:
     Phrases are dealt into 2 to the power ``bits`` parts of each group and length.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in slices(batches, max_bytes=SLICE):
             texts, names = Texts(batch), batch.column("name").dictionary_encode(null_encoding="encode")
             name = names.indices.to_numpy()
             owners = texts.words.owners()
             sizes = np.bincount(name, np.diff(texts.words.starts), len(names.dictionary)).astype(np.int64)
-            yield _named(names.dictionary, np.arange(len(sizes)), 0, np.zeros(len(sizes), np.uint64), [b""] * len(sizes), sizes)
+            held.append(_named(names.dictionary, np.arange(len(sizes)), 0, np.zeros(len(sizes), np.uint64), [b""] * len(sizes), sizes))
             codes, place = texts.codes()
             coded = phrase_keys(codes.astype(np.uint64), rules.longest)
             for length, (keys, known) in enumerate(zip(texts.keys(rules.longest), coded), 1):
@@ -270,35 +284,41 @@ def phrase_counts(texts: DataFrame, frequent: Bitmaps, rules: PhraseRules, bits:
                 at = at[frequent.has(length, known[place[at]])]
                 found, first, times = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
-                yield _named(names.dictionary, name[owners[at]], length, found, texts.strings(at, length), times)
-
-    def _named(names: pa.Array, name: np.ndarray, length: int, keys: np.ndarray, found: list[bytes], times: np.ndarray) -> pa.RecordBatch:
-        """One row for each name and part; no phrase has a line break, so one stands after each."""
-        group = name.astype(np.int64) << bits | (keys >> np.uint64(64 - bits)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        groups, first = np.unique(group[order], return_index=True)
-        cuts = np.append(first, len(order))
-        ends = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))[order] + 1))
-        text = np.frombuffer(b"\n".join([*(found[i] for i in order.tolist()), b""]), np.uint8)
-        return pa.RecordBatch.from_arrays(
-            [names.take(pa.array(groups >> bits)), pa.array(np.full(len(groups), length, np.int32)),
-             pa.array((groups & (1 << bits) - 1).astype(np.int32)), _blobs(keys[order], cuts), _blobs(times[order].astype(np.int64), cuts),
-             _blobs(text, ends[cuts])], ["name", "length", "part", "keys", "n", "phrases"])
+                held.append(_named(names.dictionary, name[owners[at]], length, found, texts.strings(at, length), times))
+            held = [_added(pa.concat_tables(held), [*places, "phrase"])]
+            if len(held[0]) > HELD:
+                yield from _in_parts(held.pop())
+        if held:
+            yield from _in_parts(held.pop())
+
+    def _named(names: pa.Array, name: np.ndarray, length: int, keys: np.ndarray, found: list[bytes], times: np.ndarray) -> pa.Table:
+        return pa.table({"name": names.take(pa.array(name)), "length": np.full(len(name), length, np.int32),
+                         "part": (keys >> np.uint64(64 - bits)).astype(np.int32), "phrase": pa.array(found, pa.binary()),
+                         "n": times.astype(np.int64)})
+
+    def _in_parts(found: pa.Table) -> Iterator[pa.RecordBatch]:
+        """One row for each name, length and part; no phrase has a line break, so one stands between each two."""
+        rows = found.group_by(places, use_threads=False).aggregate([("phrase", "list"), ("n", "list")])
+        phrases = pc.binary_join(rows["phrase_list"], b"\n")
+        yield from pa.table([*(rows[c] for c in places), phrases, rows["n_list"]], [*places, "phrases", "n"]).to_batches()
 
     def add(rows: pa.Table) -> pa.Table:
-        _, sums, at = _totals(_joined(rows["keys"], np.uint64), _joined(rows["n"], np.int64))
-        length = rows["length"][0].as_py()
-        often = (sums >= rules.least) | (length == 0)
-        text = _joined(rows["phrases"], np.uint8)
-        ends = np.append(-1, np.flatnonzero(text == 10))
-        raw, at = text.tobytes(), at[often]
-        found = [raw[a:b] for a, b in zip((ends[at] + 1).tolist(), ends[at + 1].tolist(), strict=True)]
-        same = pa.array(np.zeros(len(at), np.int64))
-        return pa.table([rows["name"].take(same), rows["length"].take(same), pa.array(found, pa.binary()).cast(pa.string()),
-                         pa.array(sums[often])], ["name", "length", "phrase", "n"])
-
-    rows = texts.select("name", "group", "text").mapInArrow(count, "name string, length int, part int, keys binary, n binary, phrases binary")
-    return rows.groupBy("name", "length", "part").applyInArrow(add, "name string, length int, phrase string, n long")
+        phrases = pa.array(b"\n".join(rows["phrases"].to_pylist()).split(b"\n"), pa.binary())
+        sums = _added(pa.table({"phrase": phrases, "n": rows["n"].combine_chunks().flatten()}), ["phrase"])
+        if rows["length"][0].as_py():
+            sums = sums.filter(pc.greater_equal(sums["n"], rules.least))
+        same = pa.array(np.zeros(len(sums), np.int64))
+        return pa.table([rows["name"].take(same), rows["length"].take(same), sums["phrase"].cast(pa.string()), sums["n"]],
+                        ["name", "length", "phrase", "n"])
+
+    places = ["name", "length", "part"]
+    rows = texts.select("name", "group", "text").mapInArrow(count, "name string, length int, part int, phrases binary, n array<long>")
+    return rows.groupBy(*places).applyInArrow(add, "name string, length int, phrase string, n long")
+
+
+def _added(counts: pa.Table, by: list[str]) -> pa.Table:
+    """The sum of ``n`` for all rows that are equal in the columns ``by``."""
+    return counts.group_by(by, use_threads=False).aggregate([("n", "sum")]).rename_columns([*by, "n"])
 
 
 def score_phrases(counts: DataFrame, rules: PhraseRules) -> DataFrame:

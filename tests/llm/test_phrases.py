@@ -83,3 +83,21 @@ def test_counts_of_rare_phrases_share_rows(spark):
     texts = phrases.grouped_texts(spark.createDataFrame(rows, SCHEMA).coalesce(1), F.col("lang"), "text")
     found = phrases.coded_texts(texts).mapInArrow(phrases._counted([none] * 3, 0, 5, rules), phrases.COUNTS)
     assert found.agg(F.count("part"), F.sum(F.length("keys"))).first() == (32, 4 * 4000)
+
+
+def test_tasks_add_up_counts_of_their_slices(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE", 100)
+    rows = [(i, "harbour quay pier repair", "en", None, None, None) for i in range(200)]
+    rules, none = phrases.PhraseRules(), phrases.Bitmaps(phrases.PhraseRules())
+    texts = phrases.grouped_texts(spark.createDataFrame(rows, SCHEMA).coalesce(1), F.col("lang"), "text")
+    found = phrases.coded_texts(texts).mapInArrow(phrases._counted([none] * 3, 0, 5, rules), phrases.COUNTS)
+    assert found.agg(F.sum(F.length("keys"))).first()[0] == 4 * 4
+
+
+def test_counts_passed_on_early_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE", 300)
+    monkeypatch.setattr(phrases, "HELD", 50)
+    rows = made_up_rows()
+    rules = phrases.PhraseRules(least=6, bitmap_bits=15)
+    found = phrases.top_phrases(spark.createDataFrame(rows, SCHEMA).repartition(2), group=F.col("lang"), most=40, rules=rules)
+    assert {tuple(r) for r in found.collect()} == plain_phrases([(r[1], r[2]) for r in rows], 6, 40)
